@@ -72,8 +72,10 @@ def active_interactions(interactions: DataFrame, min_items: int = 3) -> DataFram
 
 def watched_topics(interactions: DataFrame, bridge_pairs: DataFrame) -> DataFrame:
     """Each distinct watched item joined to its bridge rows (multiplicity kept)."""
-    return interactions.select("user_id", "item_id").join(
-        bridge_pairs.select("item_id", "tag", "person"), "item_id", "inner"
+    return (
+        interactions.select("user_id", "item_id")
+        .join(bridge_pairs.select("item_id", "tag", "person"), "item_id", "inner")
+        .select("user_id", "item_id", "tag", "person")
     )
 
 
