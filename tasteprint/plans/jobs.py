@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tasteprint.config import DEFAULT_AS_OF, MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF
 from tasteprint.operators import audience, blend, catalog, factor, interactions, quality, similarity, sketches
 from tasteprint.plans.daily import daily_topics_run as run_daily
-from tasteprint.plans.daily import publish_model, upsert_profiles
+from tasteprint.plans.daily import publish_model, read_profiles, upsert_profiles
 from tasteprint.plans.models import ProfileJob, TablePaths
 from tasteprint.sources import history as hist
 from tasteprint.sources.sinks import append_topics as sink_append
@@ -244,7 +244,7 @@ def user_topic_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = work_folder(spark, "profiles")
     upsert_profiles(yesterday.tfidf_picks, table, MODEL_TFIDF, yesterday.as_of)
     upsert_profiles(today.tfidf_picks, table, MODEL_TFIDF, today.as_of)
-    return spark.read.parquet(table).select("user_id", "model", "names", "scores", "updated_on")
+    return read_profiles(spark, table).select("user_id", "model", "names", "scores", "updated_on")
 
 
 # ---------------------------------------------------------------- factor model
