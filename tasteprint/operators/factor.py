@@ -6,9 +6,10 @@ partition, and shifted by the sizes of the partitions before them.  The
 index is checkpointed once so encoding and decoding agree.
 
 The rollup sums each user's recommended-item ratings over the items that
-carry a tag or person.  Sums are taken as decimals, so equal multisets of
-ratings always give equal sums whatever the order of addition; the tie
-collapse that follows compares sums exactly.
+carry a tag or person.  Ratings are summed as fixed-point integers (units
+of ``1 / FIXED_POINT``), so equal multisets of ratings always give equal
+sums whatever the order of addition, and the tie collapse that follows
+compares sums exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tasteprint.functions.scalars import round_score, seeded_unit
 from tasteprint.operators.tfidf import rank_within_user
 from tasteprint.session import checkpoint_root
 
-SUM_TYPE = "decimal(38,18)"
+FIXED_POINT = 1_000_000_000
 
 
 # ---------------------------------------------------------------- dense ids
@@ -121,7 +122,11 @@ def recommend_items(model: ALSModel, index: DataFrame, n: int = 100) -> DataFram
     """
     users = index.where(F.col("kind") == "user").select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id"))
     items = index.where(F.col("kind") == "item").select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
-    recs = model.recommendForAllUsers(n).select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
+    checkpoint_root(index.sparkSession)
+    # Scoring all users is the costliest step: checkpoint it once so later
+    # actions (rollup, publishing, reports) reuse it and lineage stays short.
+    raw = model.recommendForAllUsers(n).checkpoint(eager=True)
+    recs = raw.select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
     flat = recs.select(
         "user_idx",
         F.col("rec.item_idx").alias("item_idx"),
@@ -132,13 +137,14 @@ def recommend_items(model: ALSModel, index: DataFrame, n: int = 100) -> DataFram
 
 
 # ---------------------------------------------------------------- stand-in scores
-def standin_item_scores(active: DataFrame, n: int = 100) -> DataFrame:
+def standin_item_scores(active: DataFrame, day_counts: DataFrame, n: int = 100) -> DataFrame:
     """Deterministic recommendations: rating = distinct viewing days of the pair.
 
-    ``active`` carries ``n_days``.  Keeps each user's ``n`` best pairs,
-    ties to the smaller item id.
+    ``day_counts`` is ``interactions.pair_day_counts``.  Keeps each active
+    user's ``n`` best pairs, ties to the smaller item id.
     """
-    scored = active.select("user_id", "item_id", F.col("n_days").cast("double").alias("rating"))
+    pairs = day_counts.join(active.select("user_id").distinct(), "user_id", "left_semi")
+    scored = pairs.select("user_id", "item_id", F.col("n_days").cast("double").alias("rating"))
     return scored.withColumn("rank", rank_within_user("rating", "item_id").cast("int")).where(F.col("rank") <= n)
 
 
@@ -149,11 +155,12 @@ def rollup_scores(item_scores: DataFrame, item_topics: DataFrame) -> DataFrame:
     ``item_topics`` is one row per item and distinct topic (``Bridge.item_topics``),
     so each item counts once per name.
     """
+    units = F.round(F.col("rating").cast("double") * FIXED_POINT).cast("long")
     return (
-        item_scores.select("user_id", "item_id", F.col("rating").cast("double").cast(SUM_TYPE).alias("r"))
+        item_scores.select("user_id", "item_id", units.alias("r"))
         .join(item_topics, "item_id", "inner")
         .groupBy("user_id", "kind", "name")
-        .agg(F.sum("r").cast("double").alias("score"))
+        .agg((F.sum("r") / F.lit(FIXED_POINT)).cast("double").alias("score"))
     )
 
 

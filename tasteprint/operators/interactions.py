@@ -1,8 +1,8 @@
 """From history rows to distinct user-item interactions.
 
 History is exploded and deduplicated once per run into
-``(user_id, item_id, last_day, n_days)``: the latest day and the number of
-distinct days the user's rows list the item.  Both windows of the recency
+``(user_id, item_id, last_day)``, the latest day the user watched the
+item.  Both windows of the recency
 model come from that one table (an item is in the 15-day window when its
 last day is), so the 90-day scan is never repeated.  The shuffle is keyed
 by the pair, so one very active user (a shared guest device) spreads over
@@ -29,11 +29,22 @@ def exploded_views(history: DataFrame) -> DataFrame:
 
 
 def interaction_days(history: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, item_id)`` with ``last_day`` and ``n_days``."""
+    """Distinct ``(user_id, item_id)`` with the latest viewing day ``last_day``."""
+    return exploded_views(history).groupBy("user_id", "item_id").agg(F.max("day").alias("last_day"))
+
+
+def pair_day_counts(history: DataFrame) -> DataFrame:
+    """``(user_id, item_id, n_days)``: distinct days whose rows list the item.
+
+    Deduplicating ``(user, item, day)`` first and counting after is cheaper
+    than a distinct count inside the pair aggregate.
+    """
     return (
         exploded_views(history)
+        .select("user_id", "item_id", "day")
+        .distinct()
         .groupBy("user_id", "item_id")
-        .agg(F.max("day").alias("last_day"), F.count_distinct("day").alias("n_days"))
+        .agg(F.count(F.lit(1)).alias("n_days"))
     )
 
 

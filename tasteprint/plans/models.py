@@ -12,8 +12,8 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tasteprint.config import (
     DEFAULT_ALS,
@@ -65,8 +65,10 @@ class ProfileJob:
         as_of: str | dt.date = DEFAULT_AS_OF,
         cfg: ProfileConfig = DEFAULT_PROFILE,
         als_cfg: AlsConfig = DEFAULT_ALS,
+        persist: bool = True,
     ) -> None:
         self.spark = spark
+        self.persist = persist
         self.paths = paths
         self.as_of = as_date(as_of)
         self.cfg = cfg
@@ -93,6 +95,13 @@ class ProfileJob:
             return read_idf(self.spark, self.paths.idf)
         return fit_idf(self.catalog, self.cfg.relevant_levels).select("tag", "idf")
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table that several models read (memory, spilling to disk).
+
+        A lost executor only means recomputing the lost blocks from lineage.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
     @cached_property
     def bridge(self) -> Bridge:
         return Bridge(
@@ -103,11 +112,24 @@ class ProfileJob:
             self.cfg.min_published,
         )
 
+    @cached_property
+    def item_tag_weights(self) -> DataFrame:
+        """Catalog-sized per-item tag weights, read by both TF-IDF models."""
+        return self._keep(self.bridge.item_tag_weights())
+
+    @cached_property
+    def item_person_weights(self) -> DataFrame:
+        return self._keep(self.bridge.item_person_weights())
+
+    @cached_property
+    def qualifying_items(self) -> DataFrame:
+        return self._keep(self.bridge.qualifying_items())
+
     # ------------------------------------------------------------ interactions
     @cached_property
     def interactions(self) -> DataFrame:
-        """Distinct pairs of the long window with ``last_day`` and ``n_days``."""
-        return interactions.interaction_days(self.history)
+        """Distinct pairs of the long window with ``last_day``, shared by every model."""
+        return self._keep(interactions.interaction_days(self.history))
 
     def persist_interactions(self) -> None:
         """Cut lineage at the interaction table, reused by all three models.
@@ -130,7 +152,7 @@ class ProfileJob:
     def eligible(self) -> DataFrame:
         return interactions.eligible_users(
             self.interactions,
-            self.bridge.qualifying_items(),
+            self.qualifying_items,
             self.as_of,
             self.cfg.recent_days,
             self.cfg.min_qualifying_items,
@@ -149,7 +171,7 @@ class ProfileJob:
     def frequencies(self) -> DataFrame:
         """``(user_id, tag, tf, tf_recent)`` from one pass over the interactions."""
         return tfidf.tag_frequencies(
-            self.interactions, self.bridge.item_tag_weights(), self.as_of, self.cfg.recent_days
+            self.interactions, self.item_tag_weights, self.as_of, self.cfg.recent_days
         )
 
     @cached_property
@@ -162,7 +184,7 @@ class ProfileJob:
 
     @cached_property
     def people_frequency(self) -> DataFrame:
-        return tfidf.people_frequency(self.interactions, self.bridge.item_person_weights())
+        return tfidf.people_frequency(self.interactions, self.item_person_weights)
 
     @cached_property
     def people_ranking(self) -> DataFrame:
@@ -209,7 +231,7 @@ class ProfileJob:
 
     @cached_property
     def item_topics(self) -> DataFrame:
-        return self.bridge.item_topics()
+        return self._keep(self.bridge.item_topics())
 
     def rollup(self, item_scores: DataFrame) -> DataFrame:
         """Picks of the factor model's back half for any item scores."""
@@ -226,7 +248,8 @@ class ProfileJob:
 
     @cached_property
     def standin_scores(self) -> DataFrame:
-        return factor.standin_item_scores(self.active, self.als_cfg.recommendations)
+        days = interactions.pair_day_counts(self.history)
+        return factor.standin_item_scores(self.active, days, self.als_cfg.recommendations)
 
     @cached_property
     def standin_picks(self) -> DataFrame:
