@@ -304,12 +304,25 @@ def jitter_scores(spark: SparkSession, folder: str) -> DataFrame:
     return factor.jitter_scores(factor.rollup_scores(job.standin_scores, job.item_topics), seed=0)
 
 
+def als_holdout_recall(spark: SparkSession, folder: str) -> DataFrame:
+    from tasteprint.plans.evaluation import als_holdout_recall as recall
+
+    return recall(profile_job(spark, folder))
+
+
 # ---------------------------------------------------------------- monitoring and quality
+def idf_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from tasteprint.plans.evaluation import idf_drift as drift
+
+    return drift(profile_job(spark, folder))
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    job = profile_job(spark, folder)
+    """Row counts per stage; the history count comes from an observation, not a rescan."""
+    job = ProfileJob(spark, TablePaths.in_folder(folder), DEFAULT_AS_OF)
+    history_rows = job.history_rows()
     return quality.count_rows(
         {
-            "history_rows": job.history,
             "published_tags": job.bridge.tags,
             "known_people": job.bridge.people,
             "bridge_rows": job.bridge.pairs(),
@@ -322,7 +335,8 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
             "recency_picks": job.recency_picks,
             "tfidf_output": job.tfidf_topics,
             "recency_output": job.recency_topics,
-        }
+        },
+        {"history_rows": history_rows},
     )
 
 
@@ -419,7 +433,7 @@ def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_audience(spark: SparkSession, folder: str) -> DataFrame:
     pairs = profile_job(spark, folder).interactions.select("item_id", "user_id")
-    return sketches.approx_reach(pairs, "item_id", rsd=0.01, exact_below=200)
+    return sketches.approx_reach(pairs, "item_id", rsd=0.02, exact_below=200)
 
 
 def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tasteprint.config import (
     DEFAULT_ALS,
@@ -75,10 +76,25 @@ class ProfileJob:
         self.als_cfg = als_cfg
 
     # ------------------------------------------------------------ inputs
+    @cached_property
+    def history_metrics(self) -> Observation:
+        """Row count of the history window, gathered while the interactions are built."""
+        return Observation("history_window")
+
     @cached_property
     def history(self) -> DataFrame:
         """The long window of history rows (fails clearly when it is empty)."""
-        return read_history_window(self.spark, self.paths.history, self.as_of, self.cfg.long_days)
+        rows = read_history_window(self.spark, self.paths.history, self.as_of, self.cfg.long_days)
+        return rows.observe(self.history_metrics, F.count(F.lit(1)).alias("history_rows"))
+
+    def history_rows(self) -> int:
+        """Rows in the window, read from the observation of the interaction build.
+
+        Materialises the (persisted) interaction table if no action has run
+        yet, so the history is not scanned a second time just to count it.
+        """
+        self.interactions.count()
+        return int(self.history_metrics.get["history_rows"])
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -369,6 +369,14 @@ UNION ALL SELECT 'tfidf_output', count(*) FROM tpicks p LEFT JOIN topics t ON t.
 UNION ALL SELECT 'recency_output', count(*) FROM rpicks p LEFT JOIN topics t ON t.name = p.tag_name"""
 )
 TOPICS_RERUN_AFTER_STOP_SQL = REPLACE_TOPICS_SQL
+IDF_DRIFT_SQL = _with(
+    """
+SELECT t.name AS tag, s.idf AS supplied, l.idf AS learnt, s.idf - l.idf AS gap
+FROM tags_ok t
+LEFT JOIN (SELECT tag, idf FROM idf_weights WHERE idf IS NOT NULL) s ON s.tag = t.name
+LEFT JOIN (SELECT tag, ln((SELECT count(DISTINCT item_id) FROM cat) / count(DISTINCT item_id)) AS idf
+           FROM rel WHERE tag IS NOT NULL GROUP BY tag) l ON l.tag = t.name"""
+)
 
 ORACLES: dict[str, str] = {
     "read_history_window": READ_HISTORY_WINDOW_SQL,
@@ -426,4 +434,5 @@ ORACLES: dict[str, str] = {
     "catalog_quarantine": CATALOG_QUARANTINE_SQL,
     "history_daily_compaction": HISTORY_DAILY_COMPACTION_SQL,
     "stage_counts": STAGE_COUNTS_SQL,
+    "idf_drift": IDF_DRIFT_SQL,
 }
