@@ -118,15 +118,15 @@ def tag_trend(
     joined = r90.join(r15, "tag", "left").select(
         "tag", F.coalesce("users_15", F.lit(0)).cast("long").alias("users_15"), F.col("users_90").cast("long")
     )
-    share_15 = F.col("users_15") / recent_users
-    share_90 = F.col("users_90") / long_users
+    share_15 = F.try_divide(F.col("users_15"), recent_users)
+    share_90 = F.try_divide(F.col("users_90"), long_users)
     return joined.select(
         "tag",
         "users_15",
         "users_90",
         share_15.cast("double").alias("share_15"),
         share_90.cast("double").alias("share_90"),
-        (share_15 / share_90).cast("double").alias("lift"),
+        F.try_divide(share_15, share_90).cast("double").alias("lift"),
     )
 
 

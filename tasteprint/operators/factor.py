@@ -29,12 +29,21 @@ FIXED_POINT = 1_000_000_000
 
 # ---------------------------------------------------------------- dense ids
 def dense_index(ids: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(id, idx)``: idx = number of distinct ids sorting before ``id`` (binary order)."""
+    """``(id, idx)``: idx = number of distinct ids sorting before ``id`` (binary order).
+
+    Range bounds come from a sample, so two evaluations of the range
+    partitioning may cut the ids differently.  The numbered partitions are
+    therefore checkpointed once, and both the partition sizes and the final
+    numbering are read from that one materialisation.
+    """
     spark = ids.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = ids.select("id").distinct().repartitionByRange(n, "id")
-    local = ranged.withColumn("pid", F.spark_partition_id()).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("pid").orderBy("id")) - 1
+    local = (
+        ranged.withColumn("pid", F.spark_partition_id())
+        .withColumn("pos", F.row_number().over(Window.partitionBy("pid").orderBy("id")) - 1)
+        .checkpoint(eager=True)
     )
     sizes = local.groupBy("pid").agg(F.count(F.lit(1)).alias("size"))
     # One row per partition: a tiny ordered running sum.

@@ -9,6 +9,7 @@ computed until an action runs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -79,7 +80,8 @@ class ProfileJob:
     @cached_property
     def history_metrics(self) -> Observation:
         """Row count of the history window, gathered while the interactions are built."""
-        return Observation("history_window")
+        # Metric names must be unique within a plan that combines several runs.
+        return Observation(f"history_window_{uuid.uuid4().hex[:8]}")
 
     @cached_property
     def history(self) -> DataFrame:
@@ -147,6 +149,13 @@ class ProfileJob:
         """Distinct pairs of the long window with ``last_day``, shared by every model."""
         return self._keep(interactions.interaction_days(self.history))
 
+    def release(self) -> None:
+        """Drop every table this job persisted."""
+        for name in ("interactions", "item_tag_weights", "item_person_weights", "qualifying_items", "item_topics"):
+            df = self.__dict__.get(name)
+            if df is not None:
+                df.unpersist()
+
     def persist_interactions(self) -> None:
         """Cut lineage at the interaction table, reused by all three models.
 
@@ -156,7 +165,9 @@ class ProfileJob:
         from tasteprint.session import checkpoint_root
 
         checkpoint_root(self.spark)
-        self.__dict__["interactions"] = self.interactions.checkpoint(eager=True)
+        cached = self.interactions
+        self.__dict__["interactions"] = cached.checkpoint(eager=True)
+        cached.unpersist()
 
     @cached_property
     def recent_interactions(self) -> DataFrame:
