@@ -55,6 +55,19 @@ class ProfileConfig:
     min_active_items: int = 3
     score_decimals: int = 4
     relevant_levels: tuple[str, ...] = RELEVANT_LEVELS
+    # Each default keeps the production behaviour; the alternative is named.
+    # "bridge": a tag counts once per (entry, allowed person) of the item;
+    # "items": a tag or person counts once per distinct watched item.
+    tf_mode: str = "bridge"
+    # An item needs an allowed tag and an allowed person to contribute anything.
+    require_both: bool = True
+    # Recency profiles only for users with a qualifying item in the recent window.
+    require_recent: bool = True
+    # Enrichment keeps every topic row with the pick's name (an actor who also
+    # directs gives two rows); True keeps the one matching the slot.
+    one_row_per_topic: bool = False
+    # The factor model keeps one topic per exact summed score.
+    collapse_ties: bool = True
 
 
 @dataclass(frozen=True)
@@ -72,6 +85,9 @@ class AlsConfig:
     user_blocks: int | None = None
     item_blocks: int | None = None
     recommendations: int = 100
+    # "dense": collision-free 0..n-1 indexes; "hash": 32-bit hashes of the ids,
+    # where colliding ids share one model row.
+    id_method: str = "dense"
     extra: dict = field(default_factory=dict)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tasteprint.config import DEFAULT_PROFILE, OUTPUT_COLUMNS, OUTPUT_VERSION, ProfileConfig
 from tasteprint.functions.scalars import round_score
@@ -43,8 +44,14 @@ def tfidf_picks(
     )
 
 
-def recent_users(eligible: DataFrame) -> DataFrame:
-    """Eligible users with at least one qualifying item in the recent window."""
+def recent_users(eligible: DataFrame, require_recent: bool = True) -> DataFrame:
+    """Eligible users with at least one qualifying item in the recent window.
+
+    With ``require_recent=False`` every eligible user gets a recency profile
+    (backfill and people only when nothing is recent).
+    """
+    if not require_recent:
+        return eligible.select("user_id")
     return eligible.where(F.col("n_recent") >= 1).select("user_id")
 
 
@@ -79,7 +86,7 @@ def recency_picks(
     cfg: ProfileConfig = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Slots ``recent`` (15-day score), ``backfill`` (90-day score) and ``person`` (pf)."""
-    users = recent_users(eligible)
+    users = recent_users(eligible, cfg.require_recent)
     recent = scores_recent.where(F.col("rank") <= cfg.recent_picks).join(users, "user_id", "left_semi")
     backfill = backfill_tags(scores_long, recent, users, cfg.backfill_picks, cfg.score_decimals)
     top_people = people.where(F.col("rank") <= cfg.people_picks).join(users, "user_id", "left_semi")
@@ -123,16 +130,36 @@ def pack_topics(picks: DataFrame) -> DataFrame:
     )
 
 
-def enrich_topics(picks: DataFrame, topics: DataFrame) -> DataFrame:
+def flatten_topic_lists(packed: DataFrame) -> DataFrame:
+    """Packed profiles back to ``(user_id, tag_name, tag_score)`` rows; a null list drops the user."""
+    return packed.select("user_id", F.inline("topics")).select("user_id", "tag_name", "tag_score")
+
+
+def enrich_topics(picks: DataFrame, topics: DataFrame, one_row_per_topic: bool = False) -> DataFrame:
     """Attach id, type, category and parent of every topic row with the pick's exact name.
 
     ``topics`` is the normalised dimension.  A name listed under two types
     (an actor who also directs) yields two rows; a name with no topic keeps
     one row with nulls.  The dimension is small and is broadcast when its
     measured size is under the broadcast threshold.
+
+    With ``one_row_per_topic`` (picks must carry ``slot``) each pick keeps
+    one row: the type matching its slot first (``L2-tag`` for tags, then
+    ``Actor`` before ``Director`` for people), then the smallest id.
     """
     dim = topics.select("tag_id", "tag_name", "type", "category", "parent_id")
-    return picks.join(dim, "tag_name", "left")
+    joined = picks.join(dim, "tag_name", "left")
+    if not one_row_per_topic:
+        return joined
+    is_person = F.col("slot") == "person"
+    preference = (
+        F.when(~is_person & (F.col("type") == "L2-tag"), 0)
+        .when(is_person & (F.col("type") == "Actor"), 0)
+        .when(is_person & (F.col("type") == "Director"), 1)
+        .otherwise(2)
+    )
+    w = Window.partitionBy("user_id", "slot", "tag_name").orderBy(preference, F.col("tag_id").asc_nulls_last())
+    return joined.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
 
 
 def stamp_output(enriched: DataFrame, model: str, version: str = OUTPUT_VERSION) -> DataFrame:

@@ -139,17 +139,33 @@ class Bridge:
         levels: tuple[str, ...] = RELEVANT_LEVELS,
         people_per_role: int = 5,
         min_published: int = 10,
+        require_both: bool = True,
+        tf_mode: str = "bridge",
     ) -> None:
+        if tf_mode not in ("bridge", "items"):
+            raise ValueError(f"tf_mode must be 'bridge' or 'items', not {tf_mode!r}")
+        self.require_both = require_both
+        self.tf_mode = tf_mode
         self.tags = published_tags(topics, min_published)
         self.people = known_people(topics)
         self.tag_rows = bridge_tag_rows(catalog, self.tags, levels)
         self.person_rows = bridge_person_rows(catalog, self.people, people_per_role)
 
     def row_counts(self) -> DataFrame:
-        """|T(r)| and |P(r)| for every qualifying catalog row."""
+        """|T(r)| and |P(r)| for every qualifying catalog row.
+
+        With ``require_both=False`` a row with only tags or only people also
+        qualifies, and the missing count is 0.
+        """
         n_tags = self.tag_rows.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n_tags"))
         n_people = self.person_rows.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n_people"))
-        return n_tags.join(n_people, ROW_KEY, "inner")
+        if self.require_both:
+            return n_tags.join(n_people, ROW_KEY, "inner")
+        return n_tags.join(n_people, ROW_KEY, "full").select(
+            *ROW_KEY,
+            F.coalesce("n_tags", F.lit(0)).alias("n_tags"),
+            F.coalesce("n_people", F.lit(0)).alias("n_people"),
+        )
 
     def pairs(self) -> DataFrame:
         """The bridge itself: one row per (tag entry, person) of each qualifying row."""
@@ -158,22 +174,24 @@ class Bridge:
         )
 
     def item_tag_weights(self) -> DataFrame:
-        """Per item and tag, the number of bridge rows: sum over rows of count x |P(r)|."""
+        """Per item and tag, the number of bridge rows: sum over rows of count x |P(r)|.
+
+        In ``items`` mode every (item, tag) weighs 1.  Without
+        ``require_both`` a row with no allowed person counts its entries once.
+        """
         counts = self.row_counts()
-        return (
-            self.tag_rows.join(counts, ROW_KEY, "inner")
-            .groupBy("item_id", "tag")
-            .agg(F.sum("n_people").alias("weight"))
-        )
+        rows = self.tag_rows.join(counts, ROW_KEY, "inner")
+        if self.tf_mode == "items":
+            return rows.select("item_id", "tag").distinct().withColumn("weight", F.lit(1).cast("long"))
+        return rows.groupBy("item_id", "tag").agg(F.sum(F.greatest("n_people", F.lit(1))).alias("weight"))
 
     def item_person_weights(self) -> DataFrame:
         """Per item and person, the number of bridge rows: sum over rows of |T(r)|."""
         counts = self.row_counts()
-        return (
-            self.person_rows.join(counts, ROW_KEY, "inner")
-            .groupBy("item_id", "person")
-            .agg(F.sum("n_tags").alias("weight"))
-        )
+        rows = self.person_rows.join(counts, ROW_KEY, "inner")
+        if self.tf_mode == "items":
+            return rows.select("item_id", "person").distinct().withColumn("weight", F.lit(1).cast("long"))
+        return rows.groupBy("item_id", "person").agg(F.sum(F.greatest("n_tags", F.lit(1))).alias("weight"))
 
     def qualifying_items(self) -> DataFrame:
         """Distinct item ids with at least one qualifying catalog row."""

@@ -77,15 +77,15 @@ def training_ratings(active: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def hashed_ids(active: DataFrame) -> DataFrame:
-    """The original 32-bit hash encoding; distinct ids can collide and merge."""
-    return active.select(
-        "user_id",
-        "item_id",
-        F.hash("user_id").alias("user_idx"),
-        F.hash("item_id").alias("item_idx"),
-        F.lit(1.0).cast("float").alias("rating"),
-    )
+def hashed_id_index(active: DataFrame) -> DataFrame:
+    """``(kind, id, idx)`` with idx = Spark's 32-bit hash of the id.
+
+    Distinct ids can collide: colliding users share one model row and
+    colliding items merge, then fan out again when decoded.
+    """
+    users = active.select(F.lit("user").alias("kind"), F.col("user_id").alias("id")).distinct()
+    items = active.select(F.lit("item").alias("kind"), F.col("item_id").alias("id")).distinct()
+    return users.unionByName(items).withColumn("idx", F.hash("id"))
 
 
 # ---------------------------------------------------------------- model

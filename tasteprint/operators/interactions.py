@@ -111,3 +111,25 @@ def eligible_users(
         )
         .where(F.col("n_qualifying") >= min_items)
     )
+
+
+def user_profile(interactions: DataFrame, qualifying_rows: DataFrame) -> DataFrame:
+    """Per user: the sets of qualifying item ids and their titles.
+
+    ``qualifying_rows`` is ``(item_id, title)`` of the qualifying catalog
+    rows.  Sets are bounded by the catalog size.
+    """
+    return (
+        interactions.select("user_id", "item_id")
+        .join(qualifying_rows.select("item_id", "title").distinct(), "item_id")
+        .groupBy("user_id")
+        .agg(
+            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+            F.array_sort(F.collect_set("title")).alias("titles"),
+        )
+    )
+
+
+def implicit_ratings(pairs: DataFrame) -> DataFrame:
+    """Every watched pair gets the rating 1.0 (confidence comes from ALS's alpha)."""
+    return pairs.withColumn("rating", F.lit(1.0).cast("float"))

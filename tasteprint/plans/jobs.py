@@ -155,6 +155,12 @@ def active_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return profile_job(spark, folder).active.select("user_id", "item_id")
 
 
+def user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    job = profile_job(spark, folder)
+    qualifying = job.bridge.tag_rows.join(job.bridge.row_counts(), ["item_id", "kind"], "left_semi")
+    return interactions.user_profile(job.interactions, qualifying)
+
+
 def watched_topics(spark: SparkSession, folder: str) -> DataFrame:
     job = profile_job(spark, folder)
     return interactions.watched_topics(job.interactions, job.bridge.pairs())

@@ -128,6 +128,8 @@ class ProfileJob:
             self.cfg.relevant_levels,
             self.cfg.people_per_role,
             self.cfg.min_published,
+            self.cfg.require_both,
+            self.cfg.tf_mode,
         )
 
     @cached_property
@@ -228,7 +230,12 @@ class ProfileJob:
         )
 
     def publishable(self, picks: DataFrame, model: str) -> DataFrame:
-        enriched = blend.enrich_topics(picks.select("user_id", "tag_name", "tag_score"), self.topics)
+        """Enrich picks with their topic rows and stamp the model labels."""
+        if self.cfg.one_row_per_topic:
+            rows = picks.select("user_id", "slot", "tag_name", "tag_score")
+        else:
+            rows = picks.select("user_id", "tag_name", "tag_score")
+        enriched = blend.enrich_topics(rows, self.topics, self.cfg.one_row_per_topic)
         return blend.stamp_output(enriched, model)
 
     @cached_property
@@ -242,6 +249,8 @@ class ProfileJob:
     # ------------------------------------------------------------ ALS
     @cached_property
     def id_index(self) -> DataFrame:
+        if self.als_cfg.id_method == "hash":
+            return factor.hashed_id_index(self.active)
         return factor.dense_id_index(self.active)
 
     @cached_property
@@ -262,8 +271,10 @@ class ProfileJob:
 
     def rollup(self, item_scores: DataFrame) -> DataFrame:
         """Picks of the factor model's back half for any item scores."""
-        collapsed = factor.collapse_ties(factor.rollup_scores(item_scores, self.item_topics))
-        return factor.rollup_picks(collapsed, self.cfg)
+        scores = factor.rollup_scores(item_scores, self.item_topics)
+        if self.cfg.collapse_ties:
+            scores = factor.collapse_ties(scores)
+        return factor.rollup_picks(scores, self.cfg)
 
     @cached_property
     def als_picks(self) -> DataFrame:

@@ -369,6 +369,13 @@ UNION ALL SELECT 'tfidf_output', count(*) FROM tpicks p LEFT JOIN topics t ON t.
 UNION ALL SELECT 'recency_output', count(*) FROM rpicks p LEFT JOIN topics t ON t.name = p.tag_name"""
 )
 TOPICS_RERUN_AFTER_STOP_SQL = REPLACE_TOPICS_SQL
+USER_PROFILE_SQL = _with(
+    """
+SELECT i.user_id, list_sort(list(DISTINCT i.item_id)) AS item_ids,
+       coalesce(list_sort(list(DISTINCT b.title) FILTER (WHERE b.title IS NOT NULL)), []::VARCHAR[]) AS titles
+FROM inter i JOIN (SELECT DISTINCT item_id, title FROM bridge) b ON b.item_id = i.item_id
+GROUP BY i.user_id"""
+)
 IDF_DRIFT_SQL = _with(
     """
 SELECT t.name AS tag, s.idf AS supplied, l.idf AS learnt, s.idf - l.idf AS gap
@@ -435,4 +442,5 @@ ORACLES: dict[str, str] = {
     "history_daily_compaction": HISTORY_DAILY_COMPACTION_SQL,
     "stage_counts": STAGE_COUNTS_SQL,
     "idf_drift": IDF_DRIFT_SQL,
+    "user_profile": USER_PROFILE_SQL,
 }

@@ -35,11 +35,17 @@ def append_topics(topics: DataFrame, root: str, as_of: str | dt.date) -> None:
     _with_day(topics, as_of).write.mode("append").partitionBy("day", "model").parquet(root)
 
 
-def replace_topics(topics: DataFrame, root: str, as_of: str | dt.date) -> None:
-    """Replace only the ``day=as_of/model=...`` partitions present in ``topics``."""
+def replace_topics(topics: DataFrame, root: str, as_of: str | dt.date, files: int | None = None) -> None:
+    """Replace only the ``day=as_of/model=...`` partitions present in ``topics``.
+
+    ``files`` fixes the number of output files (one shuffle); by default the
+    final stage's partitions, coalesced by adaptive execution, are written.
+    """
+    rows = _with_day(topics, as_of)
+    if files:
+        rows = rows.repartition(files)
     (
-        _with_day(topics, as_of)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "model")
         .parquet(root)

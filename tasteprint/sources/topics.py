@@ -7,6 +7,9 @@ instead of pulling it through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +48,28 @@ def read_topics(
 def read_idf(spark: SparkSession, path: str) -> DataFrame:
     """The day's weight table as ``(tag, idf)``."""
     return spark.read.schema(schemas.IDF).parquet(path).select("tag", "idf")
+
+
+def _decode_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decode ``.npy`` payloads into ``(position, idf)`` rows, on the executors."""
+    import io
+
+    import numpy as np
+
+    for pdf in batches:
+        for content in pdf["content"]:
+            vec = np.load(io.BytesIO(bytes(content)), allow_pickle=False).astype("float64").ravel()
+            yield pd.DataFrame({"position": np.arange(len(vec), dtype="int32"), "idf": vec})
+
+
+def read_positional_idf(spark: SparkSession, path: str, vocabulary: DataFrame) -> DataFrame:
+    """Weights stored as a NumPy vector indexed by tag position.
+
+    ``vocabulary`` is ``(tag, position)`` (see ``tag_vocabulary_index``).
+    The file is read with the ``binaryFile`` source and decoded on the
+    executors; positions past the vector's end get no weight, which the
+    scoring turns into 0.0.
+    """
+    raw = spark.read.format("binaryFile").load(path).select("content")
+    vec = raw.mapInPandas(_decode_vectors, "position int, idf double")
+    return vocabulary.join(vec, "position", "inner").select("tag", "idf")

@@ -122,3 +122,73 @@ def test_activity_gate_and_history_window(job):
     assert sorted(r.user_id for r in job.eligible.collect()) == ["u1", "u2"]
     # u2's 2024-01-01 row lies one day before the window.
     assert job.history.where(F.col("day") < F.lit(dt.date(2024, 1, 2))).count() == 0
+
+
+# ---------------------------------------------------------------- named options
+def _variant(job, **changes):
+    from dataclasses import replace
+
+    from tasteprint.plans.models import ProfileJob
+
+    return ProfileJob(job.spark, job.paths, job.as_of, replace(job.cfg, **changes), job.als_cfg)
+
+
+def test_items_mode_counts_each_item_once(job):
+    j = _variant(job, tf_mode="items")
+    got = [p for p in picks_of(j.tfidf_picks) if p[0] == "u1" and p[1] == "tag"]
+    assert got == sorted([("u1", "tag", "Space", 4.0), ("u1", "tag", "Noir", 1.25), ("u1", "tag", "Heist", 1.0),
+                          ("u1", "tag", "Myth", 0.0)])
+
+
+def test_without_require_both_tag_only_items_count(job):
+    j = _variant(job, require_both=False)
+    assert sorted(r.user_id for r in j.eligible.collect()) == ["u1", "u2", "u3"]
+
+
+def test_one_row_per_topic(job):
+    j = _variant(job, one_row_per_topic=True)
+    rows = j.tfidf_topics.collect()
+    assert len(rows) == 11
+    assert {r.type for r in rows if r.tag_name == "ann"} == {"Actor"}
+
+
+def test_without_require_recent_every_eligible_user_gets_rows(job):
+    j = _variant(job, require_recent=False)
+    u2 = [p for p in picks_of(j.recency_picks) if p[0] == "u2"]
+    assert u2 == sorted([("u2", "backfill", "Noir", 3.75), ("u2", "backfill", "Heist", 2.0),
+                         ("u2", "backfill", "Space", 2.0), ("u2", "person", "ann", 4.0), ("u2", "person", "bob", 2.0)])
+
+
+def test_without_tie_collapse(job, spark):
+    j = _variant(job, collapse_ties=False)
+    scores = spark.createDataFrame([("u3", "A", 0.5)], "user_id string, item_id string, rating double")
+    assert picks_of(j.rollup(scores)) == sorted(
+        [("u3", "tag", "Heist", 0.5), ("u3", "tag", "Noir", 0.5), ("u3", "person", "ann", 0.5),
+         ("u3", "person", "bob", 0.5)]
+    )
+
+
+def test_hashed_ids_train_and_decode(job):
+    from dataclasses import replace
+
+    from tasteprint.plans.models import ProfileJob
+
+    j = ProfileJob(job.spark, job.paths, job.as_of, job.cfg, replace(job.als_cfg, id_method="hash", rank=4, max_iter=2))
+    recs = j.recommendations.collect()
+    assert {r.user_id for r in recs} == {"u1", "u3"}
+
+
+def test_positional_idf_vector(job, spark):
+    import numpy as np
+
+    from tasteprint.operators.catalog import tag_vocabulary_index
+    from tasteprint.sources.topics import read_positional_idf
+
+    vocab = tag_vocabulary_index(job.bridge.tags)
+    assert [(r.tag, r.position) for r in vocab.orderBy("position").collect()] == [
+        ("Heist", 0), ("Kids", 1), ("Myth", 2), ("Noir", 3), ("Space", 4)
+    ]
+    path = os.path.join(tempfile.mkdtemp(prefix="idf-vector-"), "idf_vector.npy")
+    np.save(path, np.array([0.5, 0.0, 0.0, 1.25]))  # shorter than the vocabulary: Space gets none
+    got = {r.tag: r.idf for r in read_positional_idf(spark, path, vocab).collect()}
+    assert got == {"Heist": 0.5, "Kids": 0.0, "Myth": 0.0, "Noir": 1.25}
