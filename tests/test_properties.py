@@ -288,3 +288,29 @@ def test_profile_upsert(spark):
     for u, r in out.items():
         assert r.updated_on == (today.as_of if u in t_users else yesterday.as_of)
         assert len(r.names) == len(r.scores) <= 10
+
+
+# ---------------------------------------------------------------- invariants of the TF-IDF models
+def test_repeats_and_partitioning_do_not_change_picks(spark):
+    from tasteprint.plans.models import ProfileJob, TablePaths
+
+    paths = TablePaths.in_folder(folder(SF))
+    base = ProfileJob(spark, paths, persist=False)
+    noisy = ProfileJob(spark, paths, persist=False)
+    h = base.history
+    # Every row delivered twice, one copy with a rewatch appended, in a new partitioning.
+    rewatched = h.withColumn("item_ids", F.concat("item_ids", F.slice("item_ids", 1, 1)))
+    noisy.__dict__["history"] = h.unionByName(rewatched).repartition(13)
+    for name in ("tfidf_picks", "recency_picks"):
+        a = sorted(map(repr, getattr(base, name).collect()))
+        b = sorted(map(repr, getattr(noisy, name).collect()))
+        assert a == b, name
+
+
+def test_recent_and_backfill_never_overlap(job):
+    picks = job.recency_picks
+    recent = picks.where("slot = 'recent'").select("user_id", "tag_name")
+    backfill = picks.where("slot = 'backfill'").select("user_id", "tag_name")
+    assert recent.join(backfill, ["user_id", "tag_name"]).count() == 0
+    for df in (job.tfidf_picks, job.recency_picks):
+        assert df.groupBy("user_id").count().where("count > 10").count() == 0
