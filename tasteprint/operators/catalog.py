@@ -15,9 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from tasteprint.config import PERSON_TOPIC_TYPES, RELEVANT_LEVELS, TAG_TOPIC_TYPE
+from tasteprint.operators.indexing import dense_index
 
 ROW_KEY = ["item_id", "kind"]
 
@@ -49,14 +48,9 @@ def known_people(topics: DataFrame) -> DataFrame:
 
 
 def tag_vocabulary_index(tags: DataFrame) -> DataFrame:
-    """0-based position of each published tag in binary string order.
-
-    The vocabulary is a dimension of a few hundred names, so a single
-    ordered window over it is cheap.
-    """
-    return tags.select(
-        F.col("name").alias("tag"),
-        (F.row_number().over(Window.orderBy(F.col("name"))) - 1).cast("int").alias("position"),
+    """0-based position of each published tag in binary string order, without gaps."""
+    return dense_index(tags.select(F.col("name").alias("id"))).select(
+        F.col("id").alias("tag"), F.col("idx").alias("position")
     )
 
 

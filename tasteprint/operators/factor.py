@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tasteprint.config import DEFAULT_ALS, DEFAULT_PROFILE, AlsConfig, ProfileConfig
 from tasteprint.functions.scalars import round_score, seeded_unit
+from tasteprint.operators.indexing import dense_index
 from tasteprint.operators.tfidf import rank_within_user
 from tasteprint.session import checkpoint_root
 
@@ -28,35 +28,6 @@ FIXED_POINT = 1_000_000_000
 
 
 # ---------------------------------------------------------------- dense ids
-def dense_index(ids: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(id, idx)``: idx = number of distinct ids sorting before ``id`` (binary order).
-
-    Range bounds come from a sample, so two evaluations of the range
-    partitioning may cut the ids differently.  The numbered partitions are
-    therefore checkpointed once, and both the partition sizes and the final
-    numbering are read from that one materialisation.
-    """
-    spark = ids.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = ids.select("id").distinct().repartitionByRange(n, "id")
-    local = (
-        ranged.withColumn("pid", F.spark_partition_id())
-        .withColumn("pos", F.row_number().over(Window.partitionBy("pid").orderBy("id")) - 1)
-        .checkpoint(eager=True)
-    )
-    sizes = local.groupBy("pid").agg(F.count(F.lit(1)).alias("size"))
-    # One row per partition: a tiny ordered running sum.
-    offsets = sizes.select(
-        "pid",
-        (
-            F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - F.col("size")
-        ).alias("offset"),
-    )
-    return local.join(F.broadcast(offsets), "pid").select("id", (F.col("offset") + F.col("pos")).cast("int").alias("idx"))
-
-
 def dense_id_index(active: DataFrame) -> DataFrame:
     """``(kind, id, idx)`` for the users and items of the active interactions, checkpointed."""
     users = dense_index(active.select(F.col("user_id").alias("id"))).select(F.lit("user").alias("kind"), "id", "idx")
