@@ -50,16 +50,23 @@ def read_idf(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.IDF).parquet(path).select("tag", "idf")
 
 
-def _decode_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decode ``.npy`` payloads into ``(position, idf)`` rows, on the executors."""
-    import io
+def _vector_decoder():
+    """Decode ``.npy`` payloads into ``(position, idf)`` rows, on the executors.
 
-    import numpy as np
+    Nested so the function travels to the workers with the query.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import io
+
+        import numpy as np
+
+        for pdf in batches:
+            for content in pdf["content"]:
+                vec = np.load(io.BytesIO(bytes(content)), allow_pickle=False).astype("float64").ravel()
+                yield pd.DataFrame({"position": np.arange(len(vec), dtype="int32"), "idf": vec})
 
-    for pdf in batches:
-        for content in pdf["content"]:
-            vec = np.load(io.BytesIO(bytes(content)), allow_pickle=False).astype("float64").ravel()
-            yield pd.DataFrame({"position": np.arange(len(vec), dtype="int32"), "idf": vec})
+    return decode
 
 
 def read_positional_idf(spark: SparkSession, path: str, vocabulary: DataFrame) -> DataFrame:
@@ -71,5 +78,5 @@ def read_positional_idf(spark: SparkSession, path: str, vocabulary: DataFrame) -
     scoring turns into 0.0.
     """
     raw = spark.read.format("binaryFile").load(path).select("content")
-    vec = raw.mapInPandas(_decode_vectors, "position int, idf double")
+    vec = raw.mapInPandas(_vector_decoder(), "position int, idf double")
     return vocabulary.join(vec, "position", "inner").select("tag", "idf")
