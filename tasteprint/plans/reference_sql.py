@@ -369,6 +369,21 @@ UNION ALL SELECT 'tfidf_output', count(*) FROM tpicks p LEFT JOIN topics t ON t.
 UNION ALL SELECT 'recency_output', count(*) FROM rpicks p LEFT JOIN topics t ON t.name = p.tag_name"""
 )
 TOPICS_RERUN_AFTER_STOP_SQL = REPLACE_TOPICS_SQL
+ITEM_TOPIC_SETS_SQL = _with(
+    """
+SELECT item_id, min(title) AS title, list_sort(list(DISTINCT tag)) AS tags,
+       list_sort(list(DISTINCT person)) AS people
+FROM bridge GROUP BY item_id"""
+)
+MERGE_HISTORIES_SQL = _with("SELECT user_id, list_sort(list(item_id)) AS item_ids FROM inter GROUP BY user_id")
+PACK_TOPICS_SQL = _with(
+    """
+SELECT user_id,
+       list({'tag_name': tag_name, 'tag_score': tag_score}
+            ORDER BY CASE slot WHEN 'tag' THEN 0 ELSE 1 END, rank) AS topics,
+       list(tag_name ORDER BY CASE slot WHEN 'tag' THEN 0 ELSE 1 END, rank) AS names
+FROM tpicks GROUP BY user_id"""
+)
 USER_PROFILE_SQL = _with(
     """
 SELECT i.user_id, list_sort(list(DISTINCT i.item_id)) AS item_ids,
@@ -443,4 +458,7 @@ ORACLES: dict[str, str] = {
     "stage_counts": STAGE_COUNTS_SQL,
     "idf_drift": IDF_DRIFT_SQL,
     "user_profile": USER_PROFILE_SQL,
+    "item_topic_sets": ITEM_TOPIC_SETS_SQL,
+    "merge_histories": MERGE_HISTORIES_SQL,
+    "pack_topics": PACK_TOPICS_SQL,
 }
