@@ -369,6 +369,40 @@ UNION ALL SELECT 'tfidf_output', count(*) FROM tpicks p LEFT JOIN topics t ON t.
 UNION ALL SELECT 'recency_output', count(*) FROM rpicks p LEFT JOIN topics t ON t.name = p.tag_name"""
 )
 TOPICS_RERUN_AFTER_STOP_SQL = REPLACE_TOPICS_SQL
+TOP_BILLED_PEOPLE_SQL = _with(
+    """
+SELECT item_id, kind,
+       CASE WHEN actors IS NULL OR directors IS NULL THEN NULL
+            ELSE list_filter(list_concat(actors[1:5], directors[1:5]),
+                             lambda x, i: list_position(list_concat(actors[1:5], directors[1:5]), x) = i)
+       END AS people
+FROM cat"""
+)
+ALS_TRAINING_RATINGS_SQL = _with(
+    """
+SELECT a.user_id, a.item_id, CAST(u.idx AS INTEGER) AS user_idx, CAST(i.idx AS INTEGER) AS item_idx,
+       CAST(1.0 AS FLOAT) AS rating
+FROM active a
+JOIN (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS idx FROM (SELECT DISTINCT user_id FROM active)) u
+  ON u.user_id = a.user_id
+JOIN (SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS idx FROM (SELECT DISTINCT item_id FROM active)) i
+  ON i.item_id = a.item_id"""
+)
+_PACKED = """list({col} ORDER BY CASE slot WHEN 'tag' THEN 0 ELSE 1 END, rank)"""
+USER_TOPIC_PROFILE_UPSERT_SQL = (
+    "WITH\n"
+    + _base().strip()
+    + ",\n"
+    + _base("2026-12-30", "_y").strip()
+    + f"""
+SELECT user_id, 'TF-IDF' AS model, {_PACKED.format(col="tag_name")} AS names,
+       {_PACKED.format(col="tag_score")} AS scores, DATE '2026-12-31' AS updated_on
+FROM tpicks GROUP BY user_id
+UNION ALL
+SELECT user_id, 'TF-IDF', {_PACKED.format(col="tag_name")}, {_PACKED.format(col="tag_score")}, DATE '2026-12-30'
+FROM tpicks_y WHERE user_id NOT IN (SELECT user_id FROM tpicks) GROUP BY user_id
+"""
+)
 ITEM_TOPIC_SETS_SQL = _with(
     """
 SELECT item_id, min(title) AS title, list_sort(list(DISTINCT tag)) AS tags,
@@ -459,6 +493,9 @@ ORACLES: dict[str, str] = {
     "idf_drift": IDF_DRIFT_SQL,
     "user_profile": USER_PROFILE_SQL,
     "item_topic_sets": ITEM_TOPIC_SETS_SQL,
+    "als_training_ratings": ALS_TRAINING_RATINGS_SQL,
+    "user_topic_profile_upsert": USER_TOPIC_PROFILE_UPSERT_SQL,
+    "top_billed_people": TOP_BILLED_PEOPLE_SQL,
     "merge_histories": MERGE_HISTORIES_SQL,
     "pack_topics": PACK_TOPICS_SQL,
 }
