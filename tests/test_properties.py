@@ -313,3 +313,24 @@ def test_recent_and_backfill_never_overlap(job):
     assert recent.join(backfill, ["user_id", "tag_name"]).count() == 0
     for df in (job.tfidf_picks, job.recency_picks):
         assert df.groupBy("user_id").count().where("count > 10").count() == 0
+
+
+def test_daily_run_is_idempotent(spark):
+    from tasteprint.config import MODEL_ALS
+    from tasteprint.plans.daily import daily_topics_run
+    from tasteprint.plans.models import ProfileJob, TablePaths
+
+    paths = TablePaths.in_folder(folder("sf0.001"))
+    root = os.path.join(tempfile.mkdtemp(prefix="daily-"), "topics")
+    daily_topics_run(ProfileJob(spark, paths), root)
+    first = read_published(spark, root, "2026-12-31")
+    counts = {r.model: r["count"] for r in first.groupBy("model").count().collect()}
+    assert set(counts) == {MODEL_TFIDF, MODEL_RECENCY, MODEL_ALS}
+    tfidf = sorted(map(repr, first.where(F.col("model") == MODEL_TFIDF).collect()))
+    daily_topics_run(ProfileJob(spark, paths), root)
+    again = read_published(spark, root, "2026-12-31")
+    recount = {r.model: r["count"] for r in again.groupBy("model").count().collect()}
+    # ALS output repeats only up to floating-point order, so only its presence is checked.
+    assert set(recount) == set(counts)
+    assert recount[MODEL_RECENCY] == counts[MODEL_RECENCY]
+    assert sorted(map(repr, again.where(F.col("model") == MODEL_TFIDF).collect())) == tfidf
