@@ -9,7 +9,7 @@ from tasteprint import schemas
 
 
 def flatten_catalog(raw: DataFrame, kind: str) -> DataFrame:
-    """Project one snapshot onto the flat catalog contract, tagging its kind."""
+    """Project one snapshot onto the flat catalog schema, tagging its kind."""
     return raw.select(
         F.col("item_id"),
         F.col("title"),
