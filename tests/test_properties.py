@@ -334,3 +334,15 @@ def test_daily_run_is_idempotent(spark):
     assert set(recount) == set(counts)
     assert recount[MODEL_RECENCY] == counts[MODEL_RECENCY]
     assert sorted(map(repr, again.where(F.col("model") == MODEL_TFIDF).collect())) == tfidf
+
+
+def test_command_line_run(spark):
+    from tasteprint.cli import parse_args, run
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "topics")
+    args = parse_args(["--as-of", "2026-12-31", "--out", out, "--tables", folder("sf0.001"), "--models", "tfidf"])
+    run(spark, args)
+    published = read_published(spark, out, "2026-12-31")
+    assert {r.model for r in published.select("model").distinct().collect()} == {MODEL_TFIDF}
+    with pytest.raises(SystemExit):
+        parse_args(["--as-of", "2026-12-31", "--out", out, "--tables", "x", "--models", "nope"])
