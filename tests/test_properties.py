@@ -346,3 +346,15 @@ def test_command_line_run(spark):
     assert {r.model for r in published.select("model").distinct().collect()} == {MODEL_TFIDF}
     with pytest.raises(SystemExit):
         parse_args(["--as-of", "2026-12-31", "--out", out, "--tables", "x", "--models", "nope"])
+
+
+def test_topics_from_json_with_all_null_parents(spark):
+    from tasteprint.sources.topics import read_topics
+
+    root = os.path.join(tempfile.mkdtemp(prefix="topics-json-"), "topics")
+    raw = spark.read.parquet(os.path.join(folder(SF), "topics.parquet")).withColumn("parent_id", F.lit(None))
+    raw.write.json(root)  # null fields are dropped from the JSON lines entirely
+    topics = read_topics(spark, root, fmt="json")
+    assert dict(topics.dtypes)["parent_id"] == "string"
+    assert topics.count() == raw.count()
+    assert topics.where("parent_id IS NOT NULL").count() == 0
