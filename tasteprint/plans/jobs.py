@@ -239,6 +239,18 @@ def topic_churn_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_topic_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the TF-IDF profiles of the run day and of six days before, then diff them."""
+    from tasteprint.plans.daily import topic_shift
+
+    today = profile_job(spark, folder)
+    week_ago = profile_job(spark, folder, today.as_of - dt.timedelta(days=6))
+    root = work_folder(spark, "weekly-shift")
+    publish_model(week_ago, MODEL_TFIDF, root)
+    publish_model(today, MODEL_TFIDF, root)
+    return topic_shift(spark, root, week_ago.as_of, today.as_of, MODEL_TFIDF)
+
+
 def topic_audience_index(spark: SparkSession, folder: str) -> DataFrame:
     return audience.topic_audience_index(profile_job(spark, folder).tfidf_picks)
 

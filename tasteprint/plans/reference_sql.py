@@ -200,6 +200,19 @@ SELECT user_id, slot, tag_name, 'removed' FROM (
   SELECT user_id, slot, tag_name FROM tpicks_y EXCEPT SELECT user_id, slot, tag_name FROM tpicks)
 """
 )
+WEEKLY_TOPIC_SHIFT_SQL = (
+    "WITH\n"
+    + _base().strip()
+    + ",\n"
+    + _base("2026-12-25", "_w").strip()
+    + """
+SELECT user_id, tag_name, 'entered' AS change FROM (
+  SELECT user_id, tag_name FROM tpicks EXCEPT SELECT user_id, tag_name FROM tpicks_w)
+UNION ALL
+SELECT user_id, tag_name, 'left' FROM (
+  SELECT user_id, tag_name FROM tpicks_w EXCEPT SELECT user_id, tag_name FROM tpicks)
+"""
+)
 DENSE_ID_INDEX_SQL = _with(
     """
 SELECT 'user' AS kind, user_id AS id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS idx
@@ -498,4 +511,5 @@ ORACLES: dict[str, str] = {
     "top_billed_people": TOP_BILLED_PEOPLE_SQL,
     "merge_histories": MERGE_HISTORIES_SQL,
     "pack_topics": PACK_TOPICS_SQL,
+    "weekly_topic_shift": WEEKLY_TOPIC_SHIFT_SQL,
 }
