@@ -33,7 +33,8 @@ def approx_reach(pairs: DataFrame, key: str, rsd: float = 0.01, exact_below: int
         return approx
     small = approx.where(F.col("approx_users") < exact_below).select(key)
     exact = (
-        pairs.join(small, key, "left_semi")
+        pairs.where(F.col("user_id").isNotNull())
+        .join(small, key, "left_semi")
         .select(key, "user_id")
         .distinct()
         .groupBy(key)

@@ -110,3 +110,61 @@ def test_stream_ingest_with_restart(spark):
         ("d", None),
     ]
     assert sum(1 for r in bad if r.user_id is None) == 1
+
+
+def test_similar_users_on_built_sets(spark):
+    from tasteprint.operators.similarity import similar_users_approx
+
+    base = [f"i{k}" for k in range(10)]
+    lists = {
+        "u1": base,
+        "u2": base,  # identical: jaccard 1
+        "u3": base[:9] + ["j1"],  # 9 / 11
+        "u4": base[:6] + ["j2", "j3", "j4", "j5"],  # with u1: 6 / 14, below 0.6
+        "u5": ["k1", "k2"],  # fewer than 3 items: never paired
+        "u6": ["k1", "k2", "k3"],
+    }
+    df = spark.createDataFrame([(u, sorted(v)) for u, v in lists.items()], "user_id string, item_ids array<string>")
+    got = {(r.user_a, r.user_b): r.jaccard for r in similar_users_approx(df).collect()}
+    sets = {u: set(v) for u, v in lists.items() if len(v) >= 3}
+    exact = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a in sets
+        for b in sets
+        if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.6
+    }
+    assert got == exact
+
+
+def test_exact_small_audiences(spark):
+    from tasteprint.operators.sketches import approx_reach
+
+    pairs = [("a", f"u{i}") for i in range(150)] + [("b", "u1"), ("b", "u1"), ("c", None)]
+    df = spark.createDataFrame(pairs, "item_id string, user_id string")
+    got = {r.item_id: r.approx_users for r in approx_reach(df, "item_id", rsd=0.02, exact_below=200).collect()}
+    assert got == {"a": 150, "b": 1, "c": 0}
+
+
+def test_user_last_active_stream_on_built_rows(spark):
+    from pyspark.sql import types as T
+
+    from tasteprint.streaming import state
+
+    root = tempfile.mkdtemp(prefix="last-active-")
+    src = os.path.join(root, "deliveries")
+    d = [dt.date(2026, 12, k) for k in (1, 5, 9)]
+    t = [AT + dt.timedelta(hours=h) for h in range(4)]
+    deliveries = [
+        [("a", d[1], ["x"], t[0], "web"), ("a", d[1], ["y"], t[0], "web"), ("b", d[0], [None], t[0], "tv")],
+        [("a", d[2], ["x"], t[1], "web"), (None, d[2], ["x"], t[1], "web"), ("c", d[2], [], t[1], "tv")],
+        [("a", d[0], ["z"], t[2], "web"), ("d", d[0], None, t[2], "tv")],  # a late row for an older day
+    ]
+    for n, rows in enumerate(deliveries):
+        _history(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"chunk={n:04d}"))
+    schema = T.StructType(list(schemas.HISTORY.fields) + [T.StructField("chunk", T.IntegerType())])
+    q = state.stream_user_last_active(
+        spark, src, os.path.join(root, "table"), os.path.join(root, "ckpt"), max_files=1, extra_schema=schema
+    )
+    q.awaitTermination()
+    got = {r.user_id: (r.last_day, r.active_days, r.first_seen_at) for r in state.read_user_last_active(spark, os.path.join(root, "table")).collect()}
+    assert got == {"a": (d[2], 3, t[0]), "b": (d[0], 1, t[0])}
