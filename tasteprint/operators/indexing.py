@@ -25,7 +25,7 @@ def dense_index(ids: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = ids.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = ids.select("id").distinct().repartitionByRange(n, "id")
+    ranged = ids.select("id").where(F.col("id").isNotNull()).distinct().repartitionByRange(n, "id")
     local = (
         ranged.withColumn("pid", F.spark_partition_id())
         .withColumn("pos", F.row_number().over(Window.partitionBy("pid").orderBy("id")) - 1)

@@ -168,3 +168,15 @@ def test_user_last_active_stream_on_built_rows(spark):
     q.awaitTermination()
     got = {r.user_id: (r.last_day, r.active_days, r.first_seen_at) for r in state.read_user_last_active(spark, os.path.join(root, "table")).collect()}
     assert got == {"a": (d[2], 3, t[0]), "b": (d[0], 1, t[0])}
+
+
+def test_dense_index_on_built_ids(spark):
+    from tasteprint.operators.indexing import dense_index
+
+    ids = ["b", "a", "a", "é", "Z", "z", None, "ab", "☃", "a b"]
+    df = spark.createDataFrame([(x,) for x in ids], "id string").repartition(3)
+    got = {r.id: r.idx for r in dense_index(df, partitions=4).collect()}
+    # Binary UTF-8 order equals code-point order.
+    want = {x: i for i, x in enumerate(sorted({x for x in ids if x is not None}))}
+    assert got == want
+    assert sorted(dense_index(df, partitions=64).select("idx").toPandas()["idx"]) == list(range(len(want)))
