@@ -45,3 +45,17 @@ def test_holdout_recall_beats_chance(spark):
     n_items = train.active.select("item_id").distinct().count()
     chance = min(1.0, 100 / n_items)
     assert r.micro_recall > chance
+
+
+def test_interactions_shuffle_on_the_pair_after_partial_aggregation(job):
+    plan = plan_of(job.interactions)
+    assert "hashpartitioning(user_id#" in plan and "item_id#" in plan.split("hashpartitioning(user_id#")[1].split(")")[0]
+    # A partial aggregate sits below the exchange, so rewatches are removed map-side.
+    assert plan.count("HashAggregate") >= 2
+
+
+def test_frequencies_are_partially_aggregated_before_the_shuffle(job):
+    plan = plan_of(job.frequencies)
+    exchange = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(user_id" in ln]
+    assert exchange and "tag" in exchange[0]
+    assert "partial_sum" in plan
