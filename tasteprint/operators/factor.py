@@ -29,11 +29,14 @@ FIXED_POINT = 1_000_000_000
 
 # ---------------------------------------------------------------- dense ids
 def dense_id_index(active: DataFrame) -> DataFrame:
-    """``(kind, id, idx)`` for the users and items of the active interactions, checkpointed."""
+    """``(kind, id, idx)`` for the users and items of the active interactions.
+
+    Each half is numbered from its own checkpoint, so every evaluation of
+    the index (encoding for training, decoding of recommendations) agrees.
+    """
     users = dense_index(active.select(F.col("user_id").alias("id"))).select(F.lit("user").alias("kind"), "id", "idx")
     items = dense_index(active.select(F.col("item_id").alias("id"))).select(F.lit("item").alias("kind"), "id", "idx")
-    checkpoint_root(active.sparkSession)
-    return users.unionByName(items).checkpoint(eager=True)
+    return users.unionByName(items)
 
 
 def training_ratings(active: DataFrame, index: DataFrame) -> DataFrame:
