@@ -73,7 +73,7 @@ def relevant_tags(tags: DataFrame, levels: tuple[str, ...] = RELEVANT_LEVELS) ->
     return tags.where(F.col("relevance").isin(*levels))
 
 
-def top_billed(catalog: DataFrame, n: int = 5) -> F.Column:
+def top_billed(n: int = 5) -> F.Column:
     """First ``n`` actors then first ``n`` directors, first occurrence of each kept.
 
     A null actor or director list makes the whole list null (the item gets
@@ -85,7 +85,7 @@ def top_billed(catalog: DataFrame, n: int = 5) -> F.Column:
 
 
 def top_billed_people(catalog: DataFrame, n: int = 5) -> DataFrame:
-    return catalog.select("item_id", "kind", top_billed(catalog, n).alias("people"))
+    return catalog.select("item_id", "kind", top_billed(n).alias("people"))
 
 
 def item_topic_pairs(
@@ -95,7 +95,7 @@ def item_topic_pairs(
     relevant = F.filter("tags", lambda e: e["relevance"].isin(*levels))
     return (
         catalog.select(
-            "item_id", "kind", "title", F.explode(relevant).alias("entry"), top_billed(catalog, n).alias("people")
+            "item_id", "kind", "title", F.explode(relevant).alias("entry"), top_billed(n).alias("people")
         )
         .select("item_id", "kind", "title", F.col("entry.tag").alias("tag"), F.explode("people").alias("person"))
     )
@@ -115,7 +115,7 @@ def bridge_tag_rows(
 
 def bridge_person_rows(catalog: DataFrame, people: DataFrame, n: int = 5) -> DataFrame:
     """One row per known person among a catalog row's top-billed people."""
-    rows = catalog.select("item_id", "kind", F.explode(top_billed(catalog, n)).alias("person"))
+    rows = catalog.select("item_id", "kind", F.explode(top_billed(n)).alias("person"))
     return rows.join(people.withColumnRenamed("name", "person"), "person", "left_semi")
 
 
