@@ -147,10 +147,18 @@ def rollup_scores(item_scores: DataFrame, item_topics: DataFrame) -> DataFrame:
     )
 
 
-def collapse_ties(scores: DataFrame) -> DataFrame:
-    """One topic per user, kind and exact score: the smallest name survives."""
-    return scores.groupBy("user_id", "kind", "score").agg(F.min("name").alias("name")).select(
-        "user_id", "kind", "name", "score"
+def collapse_ties(scores: DataFrame, decimals: int | None = None) -> DataFrame:
+    """One topic per user, kind and score: the smallest name survives.
+
+    Scores compare exactly by default.  With ``decimals`` they compare as
+    published (rounded half up), so no two surviving topics of a user and
+    kind can show the same score; sums that are exactly equal still tie.
+    """
+    key = F.col("score") if decimals is None else round_score("score", decimals)
+    return (
+        scores.groupBy("user_id", "kind", key.alias("_k"))
+        .agg(F.min("name").alias("name"), F.min_by("score", "name").alias("score"))
+        .select("user_id", "kind", "name", "score")
     )
 
 

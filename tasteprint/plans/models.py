@@ -273,7 +273,7 @@ class ProfileJob:
         """Picks of the factor model's back half for any item scores."""
         scores = factor.rollup_scores(item_scores, self.item_topics)
         if self.cfg.collapse_ties:
-            scores = factor.collapse_ties(scores)
+            scores = factor.collapse_ties(scores, self.cfg.score_decimals)
         return factor.rollup_picks(scores, self.cfg)
 
     @cached_property

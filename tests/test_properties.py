@@ -40,9 +40,7 @@ def test_als_topics_laws(spark, job):
     people = out.where("slot = 'person'").select(F.col("tag_name").alias("name"))
     assert people.join(job.bridge.people, "name", "left_anti").count() == 0
     assert out.where("tag_score < 0").count() == 0
-    raw = job.als_picks.groupBy("user_id", "slot", "tag_score").count()
-    # Scores are rounded for output; collapsed sums were distinct before rounding.
-    assert raw.where("count > 1").count() <= out.count() * 0.01
+    assert out.groupBy("user_id", "slot", "tag_score").count().where("count > 1").count() == 0
 
 
 def test_recommendations_laws(spark, job):
