@@ -180,3 +180,19 @@ def test_dense_index_on_built_ids(spark):
     want = {x: i for i, x in enumerate(sorted({x for x in ids if x is not None}))}
     assert got == want
     assert sorted(dense_index(df, partitions=64).select("idx").toPandas()["idx"]) == list(range(len(want)))
+
+
+def test_stale_days_from_late_rows(spark):
+    from tasteprint.plans.daily import stale_days
+
+    cutoff = dt.datetime(2027, 1, 1, 6, 0)
+    late = cutoff + dt.timedelta(hours=5)
+    rows = [
+        ("a", dt.date(2026, 12, 30), ["x"], late, "web"),  # late, in the windows ending 12-30 and 12-31
+        ("b", dt.date(2026, 10, 2), ["x"], late, "web"),  # late, in the windows ending 12-29 and 12-30
+        ("c", dt.date(2026, 12, 31), ["x"], cutoff, "web"),  # arrived on time
+        ("d", dt.date(2026, 9, 1), ["x"], late, "web"),  # late, older than every window
+    ]
+    published = [dt.date(2026, 12, 29), dt.date(2026, 12, 30), dt.date(2026, 12, 31)]
+    got = {r.as_of: r.late_rows for r in stale_days(_history(spark, rows), published, cutoff).collect()}
+    assert got == {dt.date(2026, 12, 29): 1, dt.date(2026, 12, 30): 2, dt.date(2026, 12, 31): 1}
