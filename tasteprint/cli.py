@@ -14,11 +14,13 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tasteprint.config import MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF
 from tasteprint.plans.daily import daily_topics_run
 from tasteprint.plans.models import ProfileJob, TablePaths
+from tasteprint.session import large_run_conf
 
 MODELS = {"tfidf": MODEL_TFIDF, "recency": MODEL_RECENCY, "als": MODEL_ALS}
 
@@ -55,10 +57,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     daily_topics_run(job, args.out, tuple(MODELS[m] for m in args.models.split(",")))
 
 
+def session(app_name: str) -> SparkSession:
+    """A session with the large-run settings for every key the submitter left unset."""
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in large_run_conf().items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName(f"topic-profiles-{args.as_of}").getOrCreate()
-    run(spark, args)
+    run(session(f"topic-profiles-{args.as_of}"), args)
 
 
 if __name__ == "__main__":
