@@ -192,3 +192,17 @@ def test_positional_idf_vector(job, spark):
     np.save(path, np.array([0.5, 0.0, 0.0, 1.25]))  # shorter than the vocabulary: Space gets none
     got = {r.tag: r.idf for r in read_positional_idf(spark, path, vocab).collect()}
     assert got == {"Heist": 0.5, "Kids": 0.0, "Myth": 0.0, "Noir": 1.25}
+
+
+def test_daily_run_reports_an_empty_model(job, spark):
+    from tasteprint.config import MODEL_RECENCY, MODEL_TFIDF
+    from tasteprint.plans.daily import EmptyModelOutput, daily_topics_run
+    from tasteprint.plans.models import ProfileJob
+    from tasteprint.sources.sinks import read_published
+
+    # Nothing is watched in the 15 days before 2024-03-05, so the recency model is empty.
+    early = ProfileJob(spark, job.paths, "2024-03-05")
+    root = os.path.join(tempfile.mkdtemp(prefix="empty-model-"), "topics")
+    with pytest.raises(EmptyModelOutput, match=MODEL_RECENCY):
+        daily_topics_run(early, root, (MODEL_TFIDF, MODEL_RECENCY))
+    assert read_published(spark, root, "2024-03-05", MODEL_TFIDF).count() > 0
