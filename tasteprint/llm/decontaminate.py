@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteprint.llm.text import plain_words
+from tasteprint.llm.text import PLAIN, plain_words, utf8
 
 WINDOW = 13
 #: A document is contaminated when at least this share of its words is quoted (as a whole number of parts).
@@ -44,18 +44,14 @@ class Automaton:
     #: Items shorter than a window: (words, item) by the state of the whole item.
     short: dict[int, list[tuple[int, object]]] = field(default_factory=dict)
 
+    #: Items added so far, until they are noted at their states.
+    added: list[tuple[object, list[bytes]]] = field(default_factory=list)
+
     def add(self, item: object, words: list[bytes]) -> None:
-        last, path = 0, []
+        last = 0
         for word in words:
             last = self._extend(last, word)
-            path.append(word)
-        if 0 < len(words) < self.window:
-            self._whole.append((words, item))
-        elif words:
-            self._long.append((words, item))
-
-    _whole: list = field(default_factory=list)
-    _long: list = field(default_factory=list)
+        self.added.append((item, words))
 
     def _new(self, length: int, step: dict[bytes, int], link: int) -> int:
         self.step.append(step)
@@ -89,42 +85,34 @@ class Automaton:
 
     def finish(self) -> Automaton:
         """Note at each state which items its window or whole short run stands for."""
-        for words, item in self._long:
-            for _, state in self._windows(words):
+        for item, words in self.added:
+            for state in self._windows(words):
                 self.items.setdefault(state, set()).add(item)
-        for words, item in self._whole:
-            state = 0
-            for word in words:
-                state = self.step[state][word]
-            self.short.setdefault(state, []).append((len(words), item))
-        self._long, self._whole = [], []
+            if 0 < len(words) < self.window:
+                state = 0
+                for word in words:
+                    state = self.step[state][word]
+                self.short.setdefault(state, []).append((len(words), item))
+        self.added = []
         # States whose suffixes include a short item, so that most words need one look-up.
-        self.ends = [bool(self.short.get(0))] * len(self.step)
+        self.ends = [False] * len(self.step)
         for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
             self.ends[state] = state in self.short or self.ends[self.link[state]]
         return self
 
-    def _windows(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """(end, state of the window ending there) wherever a whole window matches."""
-        step, link, length, window = self.step, self.link, self.length, self.window
-        state = matched = 0
-        for end, word in enumerate(words, 1):
-            while state and word not in step[state]:
-                state = link[state]
-                matched = length[state]
-            if word in step[state]:
-                state = step[state][word]
-                matched += 1
-                if matched >= window:
-                    at = state
-                    while length[link[at]] >= window:
-                        at = link[at]
-                    yield end, at
+    def _windows(self, words: list[bytes]) -> Iterator[int]:
+        """The state of every whole window of an item."""
+        state = 0
+        for place, word in enumerate(words, 1):
+            state = self.step[state][word]
+            while self.length[self.link[state]] >= self.window:
+                state = self.link[state]
+            if place >= self.window:
+                yield state
 
     def quotations(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Quoted stretches as (start, stop) in word positions, merged and in order, and the items quoted."""
         step, link, length, window, ends = self.step, self.link, self.length, self.window, self.ends
-        first = step[0]
         spans: list[tuple[int, int]] = []
         found: set = set()
         state = matched = 0
@@ -236,10 +224,8 @@ def remove_quotations(
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the given stretches of words; punctuation around them stays."""
-    data, plain = text.encode("utf-8", "surrogatepass"), None
-    from tasteprint.llm.text import _PLAIN
-
-    plain = data.translate(_PLAIN)
+    data = utf8(text)
+    plain = data.translate(PLAIN)
     bounds, at = [], 0
     for word in plain.split():
         at = plain.index(word, at)

@@ -7,7 +7,8 @@ or above, so rules about ASCII characters can be applied to bytes directly.
 from __future__ import annotations
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100))
-_PLAIN = bytes(c if c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
+#: A-Z to lower case; ASCII punctuation, symbols and white space to spaces.
+PLAIN = bytes(c if c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
 def utf8(text: str | None) -> bytes:
@@ -17,7 +18,7 @@ def utf8(text: str | None) -> bytes:
 
 def plain_words(text: str | None) -> list[bytes]:
     """Words for matching: A-Z in lower case, split at ASCII punctuation, symbols and white space."""
-    return utf8(text).translate(_PLAIN).split()
+    return utf8(text).translate(PLAIN).split()
 
 
 def spaced_words(data: bytes) -> list[bytes]:
