@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tasteprint.session import checkpoint_root
 
+#: Links that one task closes faster than a cluster: a few MB.
+ONE_TASK = 1 << 18
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
@@ -15,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     around its smallest one (alternating large-star and small-star steps), which
     takes about log(n) passes.  A pass only aggregates minima and joins them
     back, so a node with very many links is never gathered in one place.
+    Once few links are left, a pass is one task without a shuffle.
     Self-links, repeated links and links with a null end add nothing; without
     links the result is empty.
     """
@@ -28,6 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while (state := _state(down)) != seen:
         seen = state
+        if state[0] <= ONE_TASK:
+            down = down.coalesce(1)
         down = _small_star(_large_star(down)).checkpoint()
     members = down.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return members.unionByName(down.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
@@ -42,9 +48,7 @@ def _large_star(down: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest of the node and its neighbours."""
     # A node's smallest neighbour is below it; without one the node itself is the smallest.
     below = down.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("root"))
-    return (
-        down.join(below, "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo")).distinct()
-    )
+    return down.join(below, "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo")).distinct()
 
 
 def _small_star(down: DataFrame) -> DataFrame:
