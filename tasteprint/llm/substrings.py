@@ -31,7 +31,7 @@ RUN_WORDS = 8
 #: Counters in each of the sketch's two rows.  One bit of each is sent to all tasks: 32 MB.
 COUNTERS = 1 << 27
 #: Bytes of text that are hashed together in a task.
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 
 _BYTE_BASE, _RUN_BASE, _BASE_1, _BASE_2 = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB
 
@@ -52,7 +52,7 @@ class Rolling:
 
     def __call__(self, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         if len(values) >= len(self.powers[0]):
-            ones = [np.full(2 * len(values) + 2, step) for step in self.steps]
+            ones = [np.full(len(values) + len(values) // 4 + 2, step) for step in self.steps]
             for x in ones:
                 x[0] = 1
             self.powers = [np.cumprod(x) for x in ones]
