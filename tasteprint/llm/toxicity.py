@@ -2,7 +2,7 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors.  The terms are
 words and the first few bytes of words (so that inflected forms of a term still
-meet), of which only those that separate the two labels are kept.  The examples
+meet), of which only those that mark toxic texts are kept.  The examples
 lie in an inverted index cut into blocks; the largest weight of each term in a
 block bounds every cosine inside it, and blocks that cannot hold a nearer
 example than those found are skipped.  The nearest examples vote by similarity.
@@ -26,9 +26,11 @@ from tasteprint.session import checkpoint_root
 STEMS = (4, 5, 6, 8)
 #: The classifier is fitted on this many labelled texts at most, taken by a hash of the text.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_000
-#: Log-likelihood ratio from which a term separates the labels (chance alone gives none among a million terms).
-LEAST_EVIDENCE = 24.0
+MAX_TERMS = 500
+#: Share of toxic texts among those with a term, both labels weighing the same, from which it is kept.
+LEAST_SHARE = 0.98
+#: Log-likelihood ratio from which a term marks toxic texts (chance alone gives none among a million terms).
+LEAST_EVIDENCE = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
 #: Votes, as a summed similarity, that the base rate counts for.
@@ -142,7 +144,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_examples / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Copies of a text would make all its words look telling.
+    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
     total = {toxic: n for toxic, n in examples.groupBy("toxic").count().collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
 
@@ -159,6 +163,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     kept = (
         found.withColumn("evidence", evidence(toxic, clean))
         .where(F.col("evidence") >= LEAST_EVIDENCE)
+        .where(F.col("toxic") * clean * (1 - LEAST_SHARE) >= F.col("clean") * toxic * LEAST_SHARE)
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_TERMS)
         .collect()
