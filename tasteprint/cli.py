@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tasteprint.config import MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF
@@ -59,12 +58,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def session(app_name: str) -> SparkSession:
     """A session with the large-run settings for every key the submitter left unset."""
-    submitted = SparkConf()
-    builder = SparkSession.builder.appName(app_name)
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in large_run_conf().items():
         if not submitted.contains(key):
-            builder = builder.config(key, value)
-    return builder.getOrCreate()
+            spark.conf.set(key, value)
+    return spark
 
 
 def main(argv: list[str] | None = None) -> None:

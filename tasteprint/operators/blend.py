@@ -131,8 +131,12 @@ def pack_topics(picks: DataFrame) -> DataFrame:
 
 
 def flatten_topic_lists(packed: DataFrame) -> DataFrame:
-    """Packed profiles back to ``(user_id, tag_name, tag_score)`` rows; a null list drops the user."""
-    return packed.select("user_id", F.inline("topics")).select("user_id", "tag_name", "tag_score")
+    """Packed profiles back to ``(user_id, position, tag_name, tag_score)`` rows; a null list drops the user.
+
+    ``position`` is the entry's place in the list, from 1.
+    """
+    entries = packed.select("user_id", F.posexplode("topics").alias("place", "entry"))
+    return entries.select("user_id", (F.col("place") + 1).alias("position"), "entry.tag_name", "entry.tag_score")
 
 
 def enrich_topics(picks: DataFrame, topics: DataFrame, one_row_per_topic: bool = False) -> DataFrame:

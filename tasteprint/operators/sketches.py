@@ -22,27 +22,9 @@ from tasteprint.operators.interactions import exploded_views
 from tasteprint.session import checkpoint_root
 
 
-def approx_reach(pairs: DataFrame, key: str, rsd: float = 0.01, exact_below: int | None = None) -> DataFrame:
-    """Approximate distinct users per ``key`` from ``(key, user_id)`` rows.
-
-    With ``exact_below``, keys whose estimate is under that bound are
-    recounted exactly; only their (few) pairs are deduplicated.
-    """
-    approx = pairs.groupBy(key).agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
-    if exact_below is None:
-        return approx
-    small = approx.where(F.col("approx_users") < exact_below).select(key)
-    exact = (
-        pairs.where(F.col("user_id").isNotNull())
-        .join(small, key, "left_semi")
-        .select(key, "user_id")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("exact_users"))
-    )
-    return approx.join(exact, key, "left").select(
-        key, F.coalesce("exact_users", "approx_users").cast("long").alias("approx_users")
-    )
+def approx_reach(pairs: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users per ``key`` from ``(key, user_id)`` rows; repeated rows change nothing."""
+    return pairs.groupBy(key).agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 
 def approx_activity_quantiles(activity: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:

@@ -92,7 +92,8 @@ def history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     rows = hist.history_quarantine(_all_history(spark, folder), DEFAULT_AS_OF)
     out = work_folder(spark, "history-quarantine")
     rows.write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select("user_id", "day", "item_ids", "ingested_at", "platform", "reason")
+    written = spark.read.schema(rows.schema).parquet(out)  # clean history leaves no file to infer it from
+    return written.select("user_id", "day", "item_ids", "ingested_at", "platform", "reason")
 
 
 def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,6 +222,11 @@ def pack_topics(spark: SparkSession, folder: str) -> DataFrame:
     return blend.pack_topics(profile_job(spark, folder).tfidf_picks)
 
 
+def flatten_topic_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed Recency profiles as one row for each entry."""
+    return blend.flatten_topic_lists(blend.pack_topics(profile_job(spark, folder).recency_picks))
+
+
 def daily_topics_run(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "daily-topics")
     job = ProfileJob(spark, TablePaths.in_folder(folder), DEFAULT_AS_OF)
@@ -450,8 +456,9 @@ def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_item_audience(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = profile_job(spark, folder).interactions.select("item_id", "user_id")
-    return sketches.approx_reach(pairs, "item_id", rsd=0.02, exact_below=200)
+    """The shared interactions hold each pair once, so one count is exact and cheaper than a sketch."""
+    pairs = profile_job(spark, folder).interactions
+    return pairs.groupBy("item_id").agg(F.count("user_id").alias("approx_users"))
 
 
 def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

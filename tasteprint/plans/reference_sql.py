@@ -381,7 +381,16 @@ UNION ALL SELECT 'recency_picks', count(*) FROM rpicks
 UNION ALL SELECT 'tfidf_output', count(*) FROM tpicks p LEFT JOIN topics t ON t.name = p.tag_name
 UNION ALL SELECT 'recency_output', count(*) FROM rpicks p LEFT JOIN topics t ON t.name = p.tag_name"""
 )
-TOPICS_RERUN_AFTER_STOP_SQL = REPLACE_TOPICS_SQL
+TOPICS_RERUN_AFTER_STOP_SQL = TFIDF_TOPICS_SQL
+FLATTEN_TOPIC_LISTS_SQL = _with(
+    """
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id
+                               ORDER BY CASE slot WHEN 'recent' THEN 0 WHEN 'backfill' THEN 1 ELSE 2 END, rank) AS INTEGER)
+           AS position,
+       tag_name, tag_score
+FROM rpicks"""
+)
 TOP_BILLED_PEOPLE_SQL = _with(
     """
 SELECT item_id, kind,
@@ -511,5 +520,6 @@ ORACLES: dict[str, str] = {
     "top_billed_people": TOP_BILLED_PEOPLE_SQL,
     "merge_histories": MERGE_HISTORIES_SQL,
     "pack_topics": PACK_TOPICS_SQL,
+    "flatten_topic_lists": FLATTEN_TOPIC_LISTS_SQL,
     "weekly_topic_shift": WEEKLY_TOPIC_SHIFT_SQL,
 }

@@ -52,6 +52,13 @@ def replace_topics(topics: DataFrame, root: str, as_of: str | dt.date, files: in
     )
 
 
+def clear_topics(spark: SparkSession, root: str, as_of: str | dt.date, model: str) -> None:
+    """Replace ``day=as_of/model=model`` by an empty partition; a dynamic overwrite leaves it alone when no row is written."""
+    columns = [f for f in schemas.OUTPUT.fields if f.name != "model"]
+    empty = spark.createDataFrame([], T.StructType(columns))
+    empty.write.mode("overwrite").parquet(f"{root}/day={as_date(as_of)}/model={model}")
+
+
 def publish_topics(topics: DataFrame, root: str, as_of: str | dt.date, mode: str = "replace") -> None:
     if mode == "replace":
         replace_topics(topics, root, as_of)

@@ -136,13 +136,17 @@ def test_similar_users_on_built_sets(spark):
     assert got == exact
 
 
-def test_exact_small_audiences(spark):
-    from tasteprint.operators.sketches import approx_reach
+def test_an_empty_result_replaces_older_rows_of_its_model_only(spark):
+    from tasteprint.schemas import OUTPUT
+    from tasteprint.sources.sinks import append_topics, clear_topics, read_published
 
-    pairs = [("a", f"u{i}") for i in range(150)] + [("b", "u1"), ("b", "u1"), ("c", None)]
-    df = spark.createDataFrame(pairs, "item_id string, user_id string")
-    got = {r.item_id: r.approx_users for r in approx_reach(df, "item_id", rsd=0.02, exact_below=200).collect()}
-    assert got == {"a": 150, "b": 1, "c": 0}
+    def row(model):  # made up for the test
+        return tuple({"tag_score": 1.0, "model": model}.get(f.name) for f in OUTPUT.fields)
+
+    root = tempfile.mkdtemp(prefix="cleared-")
+    append_topics(spark.createDataFrame([row("TF-IDF"), row("Recency TF-IDF")], OUTPUT), root, "2026-12-31")
+    clear_topics(spark, root, "2026-12-31", "Recency TF-IDF")
+    assert [r.model for r in read_published(spark, root, "2026-12-31").collect()] == ["TF-IDF"]
 
 
 def test_user_last_active_stream_on_built_rows(spark):
