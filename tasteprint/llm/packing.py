@@ -29,7 +29,7 @@ END_ID = 1
 #: Tokens packed together in a task.
 POOL_TOKENS = 1 << 21
 #: Word pieces whose ids a task remembers.
-MEMO = 1 << 20
+MEMO = 1 << 18
 #: Cost of a token, and of a pair of tokens in one piece: they are equal at 6 x 1024 tokens.
 TOKEN_COST, PAIR_COST = 6 * 1024, 1
 #: How the vocabulary splits text into pieces; merges never cross them.

@@ -37,7 +37,7 @@ BLOCK = 64
 PRIOR_VOTES = 0.25
 REJECT_FROM = 0.7
 #: Words whose terms a task remembers.
-MEMO = 1 << 19
+MEMO = 1 << 16
 
 
 def stems(word: bytes) -> list[bytes]:
