@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tasteprint.config import DEFAULT_PROFILE, OUTPUT_COLUMNS, OUTPUT_VERSION, ProfileConfig
+from tasteprint.config import DEFAULT_PROFILE, MODEL_RECENCY, MODEL_TFIDF, OUTPUT_COLUMNS, OUTPUT_VERSION, ProfileConfig
 from tasteprint.functions.scalars import round_score
 from tasteprint.operators.tfidf import rank_within_user
 
@@ -174,3 +174,36 @@ def stamp_output(enriched: DataFrame, model: str, version: str = OUTPUT_VERSION)
             for c in OUTPUT_COLUMNS
         ]
     )
+
+
+def popular_picks(picks: DataFrame, cfg: ProfileConfig = DEFAULT_PROFILE) -> DataFrame:
+    """The tags and people that most users have among their picks: ``(slot, rank, tag_name)``."""
+    users = picks.groupBy("slot", "tag_name").agg(F.count("user_id").alias("users"))
+    order = Window.partitionBy("slot").orderBy(F.desc("users"), "tag_name")
+    most = F.when(F.col("slot") == "person", cfg.people_picks).otherwise(cfg.tag_picks)
+    return users.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("slot", "rank", "tag_name")
+
+
+def serving_profiles(
+    users: DataFrame, recency: DataFrame, tfidf: DataFrame, cfg: ProfileConfig = DEFAULT_PROFILE
+) -> DataFrame:
+    """One topic list for every user: ``(user_id, position, source, tag_name)``.
+
+    A user gets the first list there is: Recency picks, TF-IDF picks, or the most
+    popular topics.  A profile has about ten picks, so each is packed into one row.
+    """
+    slot = F.coalesce(*[F.when(F.col("slot") == name, place) for name, place in SLOT_ORDER.items()])
+
+    def entry(choice: int) -> F.Column:
+        return F.struct(F.lit(choice).alias("choice"), slot.alias("slot"), F.col("rank").cast("int").alias("rank"), "tag_name")
+
+    own = recency.select("user_id", entry(0).alias("pick")).unionByName(tfidf.select("user_id", entry(1).alias("pick")))
+    own = own.groupBy("user_id").agg(F.sort_array(F.collect_list("pick")).alias("picks"))
+    popular = popular_picks(tfidf, cfg).agg(F.sort_array(F.collect_list(entry(2)))).scalar()
+    served = users.select("user_id").distinct().join(own, "user_id", "left")
+    served = served.select("user_id", F.coalesce("picks", popular).alias("picks"))
+    first = F.filter("picks", lambda p: p["choice"] == F.col("picks")[0]["choice"])
+    source = F.array(F.lit(MODEL_RECENCY), F.lit(MODEL_TFIDF), F.lit("Popular"))
+    return served.select("user_id", F.posexplode(first).alias("place", "pick")).select(
+        "user_id", (F.col("place") + 1).alias("position"), source[F.col("pick.choice")].alias("source"), "pick.tag_name"
+    )

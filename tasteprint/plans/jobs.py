@@ -22,6 +22,7 @@ from tasteprint.plans.models import ProfileJob, TablePaths
 from tasteprint.sources import history as hist
 from tasteprint.sources.sinks import append_topics as sink_append
 from tasteprint.sources.sinks import read_published
+from tasteprint.sources.topics import named_weights
 from tasteprint.session import work_folder
 
 _JOBS: dict[tuple, ProfileJob] = {}
@@ -131,6 +132,12 @@ def tag_vocabulary_index(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.tag_vocabulary_index(profile_job(spark, folder).bridge.tags)
 
 
+def read_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight producer's vectors of all days, by tag."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/idf_vectors.parquet")
+    return named_weights(vectors, tag_vocabulary_index(spark, folder))
+
+
 def fit_idf(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.fit_idf(profile_job(spark, folder).catalog)
 
@@ -222,6 +229,11 @@ def pack_topics(spark: SparkSession, folder: str) -> DataFrame:
     return blend.pack_topics(profile_job(spark, folder).tfidf_picks)
 
 
+def serving_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    job = profile_job(spark, folder)
+    return blend.serving_profiles(job.interactions, job.recency_picks, job.tfidf_picks, job.cfg)
+
+
 def flatten_topic_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The packed Recency profiles as one row for each entry."""
     return blend.flatten_topic_lists(blend.pack_topics(profile_job(spark, folder).recency_picks))
@@ -451,7 +463,8 @@ def user_tag_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
     job = profile_job(spark, folder)
     tags = job.item_topics.where(F.col("kind") == "tag").select("item_id", F.col("name").alias("tag"))
-    pairs = job.interactions.select("user_id", "item_id").join(tags, "item_id").select("tag", "user_id")
+    # Repeated views change no sketch, so the views need not be made distinct first.
+    pairs = interactions.exploded_views(job.history).join(tags, "item_id").select("tag", "user_id")
     return sketches.approx_reach(pairs, "tag", rsd=0.01)
 
 

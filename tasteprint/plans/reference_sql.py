@@ -150,6 +150,36 @@ ITEM_TOPIC_BRIDGE_SQL = _with("SELECT item_id, kind, title, tag, person FROM bri
 TAG_VOCABULARY_INDEX_SQL = _with(
     "SELECT name AS tag, CAST(row_number() OVER (ORDER BY name) - 1 AS INTEGER) AS position FROM tags_ok"
 )
+READ_IDF_SQL = _with(
+    """
+SELECT v.day, t.tag,
+       CASE WHEN isnan(v.weights[t.place]) THEN 0.0 ELSE coalesce(v.weights[t.place], 0.0) END AS idf
+FROM idf_vectors v, (SELECT name AS tag, row_number() OVER (ORDER BY name) AS place FROM tags_ok) t
+WHERE v.weights IS NOT NULL"""
+)
+SERVING_PROFILES_SQL = _with(
+    """
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY place, rank) AS INTEGER) AS position,
+       source, tag_name
+FROM served""",
+    """
+popular AS (
+  SELECT slot, tag_name, row_number() OVER (PARTITION BY slot ORDER BY count(*) DESC, tag_name) AS rank
+  FROM tpicks GROUP BY slot, tag_name)""",
+    """
+served AS (
+  SELECT user_id, 'Recency TF-IDF' AS source, tag_name, rank,
+         CASE slot WHEN 'recent' THEN 0 WHEN 'backfill' THEN 1 ELSE 2 END AS place
+  FROM rpicks
+  UNION ALL
+  SELECT user_id, 'TF-IDF', tag_name, rank, CASE slot WHEN 'tag' THEN 0 ELSE 2 END
+  FROM tpicks WHERE user_id NOT IN (SELECT user_id FROM rpicks)
+  UNION ALL
+  SELECT u.user_id, 'Popular', p.tag_name, p.rank, CASE p.slot WHEN 'tag' THEN 0 ELSE 2 END
+  FROM (SELECT DISTINCT user_id FROM inter) u, popular p
+  WHERE u.user_id NOT IN (SELECT user_id FROM rpicks) AND u.user_id NOT IN (SELECT user_id FROM tpicks)
+    AND p.rank <= CASE p.slot WHEN 'tag' THEN 8 ELSE 2 END)""",
+)
 FIT_IDF_SQL = _with(
     """
 SELECT tag, count(DISTINCT item_id) AS df,
@@ -468,6 +498,8 @@ ORACLES: dict[str, str] = {
     "item_topic_pairs": ITEM_TOPIC_PAIRS_SQL,
     "item_topic_bridge": ITEM_TOPIC_BRIDGE_SQL,
     "tag_vocabulary_index": TAG_VOCABULARY_INDEX_SQL,
+    "read_idf": READ_IDF_SQL,
+    "serving_profiles": SERVING_PROFILES_SQL,
     "fit_idf": FIT_IDF_SQL,
     "tag_cooccurrence": TAG_COOCCURRENCE_SQL,
     "distinct_interactions": DISTINCT_INTERACTIONS_SQL,

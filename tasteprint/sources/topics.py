@@ -80,3 +80,16 @@ def read_positional_idf(spark: SparkSession, path: str, vocabulary: DataFrame) -
     raw = spark.read.format("binaryFile").load(path).select("content")
     vec = raw.mapInPandas(_vector_decoder(), "position int, idf double")
     return vocabulary.join(vec, "position", "inner").select("tag", "idf")
+
+
+def named_weights(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(day, tag, idf)`` from ``vectors(day, weights)``: one row for each day and tag of ``vocabulary(tag, position)``.
+
+    A weight that is missing, null or not a number is 0.0; surplus weights at the
+    end are ignored.  Days with a null vector give no rows.
+    """
+    n_tags = vocabulary.count()
+    padded = F.slice(F.concat("weights", F.array_repeat(F.lit(0.0), n_tags)), 1, n_tags)
+    weights = vectors.where("weights IS NOT NULL").select("day", F.posexplode(padded).alias("position", "idf"))
+    idf = F.coalesce(F.nanvl("idf", F.lit(0.0)), F.lit(0.0))
+    return weights.join(vocabulary, "position").select("day", "tag", idf.alias("idf"))

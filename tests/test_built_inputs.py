@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tasteprint import schemas
 from tasteprint.operators.quality import hash_id_collisions
 from tasteprint.operators.sketches import heavy_hitter_items
+from tasteprint.plans.evaluation import first_watched
+from tasteprint.sources.topics import named_weights
 from tasteprint.streaming import ingest
 from tests.test_properties import _reference_murmur3
 
@@ -200,3 +202,20 @@ def test_stale_days_from_late_rows(spark):
     published = [dt.date(2026, 12, 29), dt.date(2026, 12, 30), dt.date(2026, 12, 31)]
     got = {r.as_of: r.late_rows for r in stale_days(_history(spark, rows), published, cutoff).collect()}
     assert got == {dt.date(2026, 12, 29): 1, dt.date(2026, 12, 30): 2, dt.date(2026, 12, 31): 1}
+
+
+def test_item_watched_long_ago_is_not_first_watched(spark):
+    schema = "user_id string, day date, item_ids array<string>"
+    early, late = dt.date(2026, 8, 2), dt.date(2026, 12, 30)
+    recent = spark.createDataFrame([("u", late, ["old", "new", None]), ("v", late, ["old"]), (None, late, ["new"])], schema)
+    earlier = spark.createDataFrame([("u", early, ["old"]), ("v", early, None), (None, early, ["new"])], schema)
+    assert {tuple(r) for r in first_watched(recent, earlier).collect()} == {("u", "new"), ("v", "old")}
+
+
+def test_weight_vectors_of_any_length_name_every_tag(spark):
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "tag string, position int")
+    rows = [(dt.date(2026, 12, 1), [1.0]), (dt.date(2026, 12, 2), [float("nan"), None, 3.0, 4.0]), (dt.date(2026, 12, 3), []), (dt.date(2026, 12, 4), None)]
+    found = named_weights(spark.createDataFrame(rows, "day date, weights array<double>"), vocabulary)
+    by_day = {(r.day.day, r.tag): r.idf for r in found.collect()}
+    first, second, third = (dict(zip("abc", w)) for w in ([1.0, 0.0, 0.0], [0.0, 0.0, 3.0], [0.0, 0.0, 0.0]))
+    assert by_day == {(d, t): w for d, day in ((1, first), (2, second), (3, third)) for t, w in day.items()}
