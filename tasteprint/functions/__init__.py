@@ -1,11 +1,9 @@
 """Column-level helpers built from Spark's native functions."""
 
 from tasteprint.functions.scalars import (
-    murmur3_32,
     round_score,
     seeded_unit,
-    utc_date,
     utc_micros,
 )
 
-__all__ = ["murmur3_32", "round_score", "seeded_unit", "utc_date", "utc_micros"]
+__all__ = ["round_score", "seeded_unit", "utc_micros"]

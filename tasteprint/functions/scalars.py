@@ -1,15 +1,9 @@
-"""Scalar column expressions.
-
-Everything here stays inside the JVM except the MurmurHash3 tail case,
-which Spark's own ``hash`` computes with a non-standard tail mix.
-"""
+"""Scalar column expressions, all evaluated inside the JVM."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -24,11 +18,6 @@ def utc_micros(col: Column | str) -> Column:
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)
 
 
-def utc_date(col: Column | str) -> Column:
-    """The UTC calendar date of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(utc_micros(col) / MICROS_PER_DAY).cast("int"))
-
-
 def seeded_unit(seed: int, *cols: Column | str, buckets: int = 1_000_000) -> Column:
     """A repeatable value in (0, 1) that depends only on ``seed`` and ``cols``.
 
@@ -38,55 +27,3 @@ def seeded_unit(seed: int, *cols: Column | str, buckets: int = 1_000_000) -> Col
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
     return (F.pmod(h, F.lit(buckets)).cast("double") + 0.5) / buckets
-
-
-def _murmur3_tail_udf():
-    """Vectorised UDF for ids whose byte length is not a multiple of four.
-
-    The hash routine is nested so it travels with the UDF to the workers.
-    """
-
-    def murmur3_x86_32(data: bytes, seed: int) -> int:
-        c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-        h = seed & mask
-        n = len(data)
-        aligned = n - n % 4
-        for i in range(0, aligned, 4):
-            k = int.from_bytes(data[i : i + 4], "little")
-            k = (k * c1) & mask
-            k = ((k << 15) | (k >> 17)) & mask
-            k = (k * c2) & mask
-            h ^= k
-            h = ((h << 13) | (h >> 19)) & mask
-            h = (h * 5 + 0xE6546B64) & mask
-        tail = data[aligned:]
-        if tail:
-            k = int.from_bytes(tail, "little")
-            k = (k * c1) & mask
-            k = ((k << 15) | (k >> 17)) & mask
-            k = (k * c2) & mask
-            h ^= k
-        h ^= n
-        h ^= h >> 16
-        h = (h * 0x85EBCA6B) & mask
-        h ^= h >> 13
-        h = (h * 0xC2B2AE35) & mask
-        h ^= h >> 16
-        return h - (1 << 32) if h & 0x80000000 else h
-
-    def hash_series(values: pd.Series) -> pd.Series:
-        return values.map(
-            lambda v: None if v is None else murmur3_x86_32(v.encode("utf-8"), 42)
-        ).astype("Int32")
-
-    return F.pandas_udf(hash_series, T.IntegerType())
-
-
-def murmur3_32(col: Column | str) -> Column:
-    """Standard 32-bit MurmurHash3 (x86, seed 42) of a string's UTF-8 bytes.
-
-    Spark's ``hash`` is the same function whenever the byte length is a
-    multiple of four; only other lengths take the vectorised Python path.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.octet_length(c) % 4 == 0, F.hash(c)).otherwise(_murmur3_tail_udf()(c))

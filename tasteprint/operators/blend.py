@@ -61,11 +61,16 @@ def backfill_tags(
     users: DataFrame,
     k: int = 5,
     decimals: int = 4,
+    recent_picks: int = 3,
 ) -> DataFrame:
-    """The ``k`` best long-term tags of each user that are not among its recent picks."""
+    """The ``k`` best long-term tags of each user that are not among its ``recent_picks`` recent ones.
+
+    The recent picks remove ``recent_picks`` tags at most, so the ``k + recent_picks`` best are enough.
+    """
     taken = recent_top.select("user_id", "tag")
     rest = (
-        scores.join(users, "user_id", "left_semi")
+        scores.where(F.col("rank") <= k + recent_picks)
+        .join(users, "user_id", "left_semi")
         .join(taken, ["user_id", "tag"], "left_anti")
         .withColumn("rank", rank_within_user("score", "tag").cast("int"))
         .where(F.col("rank") <= k)
@@ -88,7 +93,7 @@ def recency_picks(
     """Slots ``recent`` (15-day score), ``backfill`` (90-day score) and ``person`` (pf)."""
     users = recent_users(eligible, cfg.require_recent)
     recent = scores_recent.where(F.col("rank") <= cfg.recent_picks).join(users, "user_id", "left_semi")
-    backfill = backfill_tags(scores_long, recent, users, cfg.backfill_picks, cfg.score_decimals)
+    backfill = backfill_tags(scores_long, recent, users, cfg.backfill_picks, cfg.score_decimals, cfg.recent_picks)
     top_people = people.where(F.col("rank") <= cfg.people_picks).join(users, "user_id", "left_semi")
     return (
         _slot(recent, "recent", "tag", round_score("score", cfg.score_decimals))
@@ -97,15 +102,6 @@ def recency_picks(
     )
 
 
-def cap_picks(picks: DataFrame, n: int = 10) -> DataFrame:
-    """Re-rank a user's picks together by score (then name) and keep ``n``."""
-    return (
-        picks.withColumn("_all", rank_within_user("tag_score", "tag_name"))
-        .where(F.col("_all") <= n)
-        .drop("_all")
-    )
-
-
 def pack_topics(picks: DataFrame) -> DataFrame:
     """One row per user: ordered ``{tag_name, tag_score}`` structs and the bare names."""
     order = F.create_map(*[x for k, v in SLOT_ORDER.items() for x in (F.lit(k), F.lit(v))])

@@ -15,7 +15,7 @@ compares sums exactly.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteprint.config import DEFAULT_ALS, DEFAULT_PROFILE, AlsConfig, ProfileConfig
@@ -25,6 +25,10 @@ from tasteprint.operators.tfidf import rank_within_user
 from tasteprint.session import checkpoint_root
 
 FIXED_POINT = 1_000_000_000
+#: Ratings that one ALS block holds at most, on average.
+RATINGS_PER_BLOCK = 10_000_000
+#: Blocks exchange factors pairwise, so small inputs are not cut finer than this for the sake of idle cores.
+MOST_SMALL_BLOCKS = 200
 
 
 # ---------------------------------------------------------------- dense ids
@@ -63,10 +67,9 @@ def hashed_id_index(active: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- model
-def _blocks(spark: SparkSession, configured: int | None, cap: int) -> int:
-    if configured:
-        return configured
-    return max(2, min(cap, spark.sparkContext.defaultParallelism))
+def _blocks(ratings: int, parallelism: int) -> int:
+    """Enough blocks for every core, and more once blocks would exceed ``RATINGS_PER_BLOCK``."""
+    return max(2, min(parallelism, MOST_SMALL_BLOCKS), -(-ratings // RATINGS_PER_BLOCK))
 
 
 def fit_als(ratings: DataFrame, cfg: AlsConfig = DEFAULT_ALS) -> ALSModel:
@@ -77,6 +80,7 @@ def fit_als(ratings: DataFrame, cfg: AlsConfig = DEFAULT_ALS) -> ALSModel:
     """
     spark = ratings.sparkSession
     checkpoint_root(spark)
+    blocks = _blocks(ratings.count(), spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=cfg.rank,
         maxIter=cfg.max_iter,
@@ -86,8 +90,8 @@ def fit_als(ratings: DataFrame, cfg: AlsConfig = DEFAULT_ALS) -> ALSModel:
         nonnegative=cfg.nonnegative,
         seed=cfg.seed,
         checkpointInterval=cfg.checkpoint_interval,
-        numUserBlocks=_blocks(spark, cfg.user_blocks, 200),
-        numItemBlocks=_blocks(spark, cfg.item_blocks, 50),
+        numUserBlocks=cfg.user_blocks or blocks,
+        numItemBlocks=cfg.item_blocks or blocks,
         userCol="user_idx",
         itemCol="item_idx",
         ratingCol="rating",
@@ -97,26 +101,44 @@ def fit_als(ratings: DataFrame, cfg: AlsConfig = DEFAULT_ALS) -> ALSModel:
     return als.fit(ratings.select("user_idx", "item_idx", "rating"))
 
 
-def recommend_items(model: ALSModel, index: DataFrame, n: int = 100) -> DataFrame:
-    """``(user_id, item_id, rating, rank)``: each trained user's ``n`` best items.
+def recommend_items(model: ALSModel, n: int = 100) -> DataFrame:
+    """``(user_id, item_id, rating, rank)``: each trained user's ``n`` best items, under their integer ids.
 
     MLlib scores users against items block by block and keeps a bounded
     top-n per user; watched items are not excluded.
     """
-    users = index.where(F.col("kind") == "user").select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id"))
-    items = index.where(F.col("kind") == "item").select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
-    checkpoint_root(index.sparkSession)
     # Scoring all users is the costliest step: checkpoint it once so later
     # actions (rollup, publishing, reports) reuse it and lineage stays short.
     raw = model.recommendForAllUsers(n).checkpoint(eager=True)
     recs = raw.select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
-    flat = recs.select(
-        "user_idx",
-        F.col("rec.item_idx").alias("item_idx"),
+    return recs.select(
+        F.col("user_idx").alias("user_id"),
+        F.col("rec.item_idx").alias("item_id"),
         F.col("rec.rating").cast("float").alias("rating"),
         (F.col("pos") + 1).cast("int").alias("rank"),
     )
-    return flat.join(users, "user_idx").join(items, "item_idx").select("user_id", "item_id", "rating", "rank")
+
+
+def _index_of(index: DataFrame, kind: str) -> DataFrame:
+    return index.where(F.col("kind") == kind).select("id", "idx")
+
+
+def encode_items(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with integer item ids; items the model was not trained on go."""
+    items = _index_of(index, "item")
+    return rows.join(items, rows["item_id"] == items["id"]).drop("id", "item_id").withColumnRenamed("idx", "item_id")
+
+
+def decode_items(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with the original item ids."""
+    items = _index_of(index, "item")
+    return rows.join(items, rows["item_id"] == items["idx"]).drop("idx", "item_id").withColumnRenamed("id", "item_id")
+
+
+def decode_users(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with the original user ids."""
+    users = _index_of(index, "user")
+    return rows.join(users, rows["user_id"] == users["idx"]).drop("idx", "user_id").withColumnRenamed("id", "user_id")
 
 
 # ---------------------------------------------------------------- stand-in scores

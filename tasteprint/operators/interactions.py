@@ -54,11 +54,6 @@ def in_recent(last_day: str | F.Column, as_of: str | dt.date, days: int) -> F.Co
     return col >= F.lit(lo)
 
 
-def distinct_interactions(history: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, item_id)`` pairs; null users and elements dropped."""
-    return exploded_views(history).select("user_id", "item_id").distinct()
-
-
 def merge_histories(interactions: DataFrame) -> DataFrame:
     """One sorted, deduplicated item list per user.
 
@@ -128,8 +123,3 @@ def user_profile(interactions: DataFrame, qualifying_rows: DataFrame) -> DataFra
             F.array_sort(F.collect_set("title")).alias("titles"),
         )
     )
-
-
-def implicit_ratings(pairs: DataFrame) -> DataFrame:
-    """Every watched pair gets the rating 1.0 (confidence comes from ALS's alpha)."""
-    return pairs.withColumn("rating", F.lit(1.0).cast("float"))

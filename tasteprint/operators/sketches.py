@@ -3,23 +3,18 @@
 * distinct counts use HyperLogLog++ (``approx_count_distinct``), merged
   from per-partition sketches, so the (user, item) pairs are never shuffled;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* heavy hitters use a mergeable top-k summary computed per partition;
+* heavy hitters use Spark's mergeable frequent-items sketch (``approx_top_k``);
 * samples are chosen by a seeded hash of the user id, so they do not depend
   on partitioning and every row of a sampled user is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tasteprint.functions.scalars import seeded_unit
 from tasteprint.operators.interactions import exploded_views
-from tasteprint.session import checkpoint_root
 
 
 def approx_reach(pairs: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
@@ -37,78 +32,19 @@ def approx_activity_quantiles(activity: DataFrame, qs: tuple[float, ...] = (0.5,
     ).select(F.col("q").cast("double"), F.col("value").cast("long"))
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("item_id", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("floor", T.LongType()),
-        T.StructField("part_views", T.LongType()),
-        T.StructField("reported", T.BooleanType()),
-    ]
-)
-
-
-def _partition_summary(k: int):
-    """Per partition: exact counts of its ``k`` most viewed items and a floor.
-
-    Every unreported item of the partition has at most ``floor`` views
-    there, and ``floor <= views / (k + 1)``.  A marker row carries the
-    partition's floor and size even when nothing is reported.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["item_id"].value_counts()
-            for item, c in vc.items():
-                counts[item] = counts.get(item, 0) + int(c)
-        series = pd.Series(counts, dtype="int64").sort_values(ascending=False, kind="stable")
-        top = series.iloc[:k]
-        floor = int(series.iloc[k]) if len(series) > k else 0
-        out = pd.DataFrame(
-            {"item_id": top.index.astype(object), "cnt": top.values.astype("int64")}
-        )
-        out["floor"] = floor
-        out["part_views"] = 0
-        out["reported"] = True
-        marker = pd.DataFrame(
-            {"item_id": [None], "cnt": [0], "floor": [floor], "part_views": [total], "reported": [False]}
-        )
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return run
-
-
-def heavy_hitter_items(history: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Items with at least ``share`` of all views, with overestimated counts.
+def heavy_hitter_items(history: DataFrame, share: float = 0.005, tracked: int = 10_000) -> DataFrame:
+    """Items with at least ``share`` of all views, with counts that are never too low.
 
-    Each partition reports its top ``k = ceil(1 / error)`` items exactly and
-    the floor below which the rest lie.  An item's estimate is its reported
-    counts plus the floor of every partition that did not report it, so it
-    never falls below the truth and exceeds it by at most the sum of floors,
-    which is at most ``error`` x N.  Any item with ``share`` of the views is
-    reported somewhere because ``share > error``.  Only the summaries are
-    shuffled, never a count per item of the whole table.
+    Each partition keeps a sketch of at most ``tracked`` items (``approx_top_k``),
+    and only sketches are shuffled.  A count exceeds the truth by at most
+    ``3.5 / tracked`` of all views, and at most ``1 / share`` items can qualify.
     """
-    k = int(-(-1 // error))
-    views = exploded_views(history).select("item_id")
-    summaries = views.mapInPandas(_partition_summary(k), _SUMMARY)
-    # The summaries are small (k rows per partition) and read twice below:
-    # checkpoint them once instead of scanning the history twice.
-    checkpoint_root(history.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    totals = summaries.where(~F.col("reported")).agg(
-        F.sum("floor").alias("floors"), F.sum("part_views").alias("n")
-    )
-    n_views = totals.select("n").scalar()
-    floors = totals.select("floors").scalar()
-    reported = summaries.where(F.col("reported")).groupBy("item_id").agg(
-        F.sum(F.col("cnt") - F.col("floor")).alias("excess")
+    most = int(1.25 / share)
+    views = exploded_views(history).agg(
+        F.expr(f"approx_top_k(item_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    estimate = reported.select("item_id", (F.col("excess") + floors).cast("long").alias("approx_views"))
-    return estimate.where(F.col("approx_views") >= F.lit(share) * n_views)
+    found = views.select("n", F.inline("top").alias("item_id", "approx_views"))
+    return found.where(F.col("approx_views") >= share * F.col("n")).select("item_id", "approx_views")
 
 
 def sampled_users(history: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:

@@ -41,13 +41,6 @@ def tag_frequencies(
     return joined.groupBy("user_id", "tag").agg(*aggs)
 
 
-def tag_frequency(interactions: DataFrame, item_tag_weights: DataFrame) -> DataFrame:
-    """``(user_id, tag, tf)`` for one window of interactions."""
-    return tag_frequencies(interactions, item_tag_weights).select(
-        "user_id", "tag", F.col("tf").cast("long").alias("tf")
-    )
-
-
 def people_frequency(interactions: DataFrame, item_person_weights: DataFrame) -> DataFrame:
     """``(user_id, person, pf)``: bridge rows per user and person."""
     return (

@@ -60,6 +60,18 @@ class TablePaths:
 class ProfileJob:
     """All tables of one daily run, built lazily from the inputs."""
 
+    #: Tables that are persisted once computed.
+    KEPT = (
+        "interactions",
+        "active",
+        "eligible",
+        "frequencies",
+        "item_tag_weights",
+        "item_person_weights",
+        "qualifying_items",
+        "item_topics",
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -153,7 +165,7 @@ class ProfileJob:
 
     def release(self) -> None:
         """Drop every table this job persisted."""
-        for name in ("interactions", "item_tag_weights", "item_person_weights", "qualifying_items", "item_topics"):
+        for name in self.KEPT:
             df = self.__dict__.get(name)
             if df is not None:
                 df.unpersist()
@@ -179,17 +191,21 @@ class ProfileJob:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return interactions.eligible_users(
-            self.interactions,
-            self.qualifying_items,
-            self.as_of,
-            self.cfg.recent_days,
-            self.cfg.min_qualifying_items,
+        """Users both TF-IDF models profile, worked out once."""
+        return self._keep(
+            interactions.eligible_users(
+                self.interactions,
+                self.qualifying_items,
+                self.as_of,
+                self.cfg.recent_days,
+                self.cfg.min_qualifying_items,
+            )
         )
 
     @cached_property
     def active(self) -> DataFrame:
-        return interactions.active_interactions(self.interactions, self.cfg.min_active_items)
+        """Training pairs, read for both id indexes and for the ratings."""
+        return self._keep(interactions.active_interactions(self.interactions, self.cfg.min_active_items))
 
     # ------------------------------------------------------------ TF-IDF
     @cached_property
@@ -198,9 +214,9 @@ class ProfileJob:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        """``(user_id, tag, tf, tf_recent)`` from one pass over the interactions."""
-        return tfidf.tag_frequencies(
-            self.interactions, self.item_tag_weights, self.as_of, self.cfg.recent_days
+        """``(user_id, tag, tf, tf_recent)`` from one pass over the interactions, kept for both models."""
+        return self._keep(
+            tfidf.tag_frequencies(self.interactions, self.item_tag_weights, self.as_of, self.cfg.recent_days)
         )
 
     @cached_property
@@ -261,24 +277,33 @@ class ProfileJob:
     def als_model(self):
         return factor.fit_als(self.training_ratings, self.als_cfg)
 
+    @cached_property
+    def recommended(self) -> DataFrame:
+        """Recommendations under their integer ids."""
+        return factor.recommend_items(self.als_model, self.als_cfg.recommendations)
+
     @cached_property
     def recommendations(self) -> DataFrame:
-        return factor.recommend_items(self.als_model, self.id_index, self.als_cfg.recommendations)
+        return factor.decode_users(factor.decode_items(self.recommended, self.id_index), self.id_index).select(
+            "user_id", "item_id", "rating", "rank"
+        )
 
     @cached_property
     def item_topics(self) -> DataFrame:
         return self._keep(self.bridge.item_topics())
 
-    def rollup(self, item_scores: DataFrame) -> DataFrame:
+    def rollup(self, item_scores: DataFrame, item_topics: DataFrame | None = None) -> DataFrame:
         """Picks of the factor model's back half for any item scores."""
-        scores = factor.rollup_scores(item_scores, self.item_topics)
+        scores = factor.rollup_scores(item_scores, self.item_topics if item_topics is None else item_topics)
         if self.cfg.collapse_ties:
             scores = factor.collapse_ties(scores, self.cfg.score_decimals)
         return factor.rollup_picks(scores, self.cfg)
 
     @cached_property
     def als_picks(self) -> DataFrame:
-        return self.rollup(self.recommendations)
+        """Rolled up on integer ids; only the picks are decoded."""
+        picks = self.rollup(self.recommended, factor.encode_items(self.item_topics, self.id_index))
+        return factor.decode_users(picks, self.id_index).select(*blend.PICK_COLUMNS)
 
     @cached_property
     def als_topics(self) -> DataFrame:

@@ -369,7 +369,7 @@ SELECT * FROM (
          CASE WHEN user_id IS NULL THEN 'null_user'
               WHEN item_ids IS NULL THEN 'null_items'
               WHEN len(item_ids) = 0 THEN 'empty_items'
-              WHEN list_count(item_ids) < len(item_ids) THEN 'null_item'
+              WHEN list_count(item_ids) = 0 THEN 'null_item'
               WHEN day > DATE '2026-12-31' THEN 'future_day' END AS reason
   FROM watch_history)
 WHERE reason IS NOT NULL

@@ -2,13 +2,12 @@
 
 from tasteprint.sources.catalog import read_catalog
 from tasteprint.sources.history import history_quarantine, read_history, read_history_window
-from tasteprint.sources.sinks import append_topics, publish_topics, read_published, replace_topics
+from tasteprint.sources.sinks import append_topics, read_published, replace_topics
 from tasteprint.sources.topics import read_idf, read_topics
 
 __all__ = [
     "append_topics",
     "history_quarantine",
-    "publish_topics",
     "read_catalog",
     "read_history",
     "read_history_window",

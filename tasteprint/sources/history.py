@@ -69,27 +69,14 @@ def history_quarantine(history: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF)
     """History rows no job can use, each with the first failing reason.
 
     Reasons, in order: ``null_user``, ``null_items``, ``empty_items``,
-    ``null_item`` (some element null) and ``future_day`` (after ``as_of``).
+    ``null_item`` (every element null) and ``future_day`` (after ``as_of``).
     """
     items = F.col("item_ids")
     reason = (
         F.when(F.col("user_id").isNull(), "null_user")
         .when(items.isNull(), "null_items")
         .when(F.size(items) == 0, "empty_items")
-        .when(F.exists(items, lambda x: x.isNull()), "null_item")
+        .when(F.forall(items, lambda x: x.isNull()), "null_item")
         .when(F.col("day") > F.lit(as_date(as_of)), "future_day")
     )
     return history.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
-def valid_history(history: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The complement of ``history_quarantine``: rows every job can use as they are."""
-    items = F.col("item_ids")
-    ok = (
-        F.col("user_id").isNotNull()
-        & items.isNotNull()
-        & (F.size(items) > 0)
-        & ~F.exists(items, lambda x: x.isNull())
-        & (F.col("day") <= F.lit(as_date(as_of)))
-    )
-    return history.where(ok)

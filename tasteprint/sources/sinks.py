@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,22 @@ PUBLISHED = T.StructType(
 )
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table at ``path`` (without rows if no file was written yet), or nothing if there is no such folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions that occur in ``rows``; the others stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
 def _with_day(topics: DataFrame, as_of: str | dt.date) -> DataFrame:
     return topics.select(*OUTPUT_COLUMNS, F.lit(as_date(as_of)).alias("day"))
 
@@ -44,12 +61,7 @@ def replace_topics(topics: DataFrame, root: str, as_of: str | dt.date, files: in
     rows = _with_day(topics, as_of)
     if files:
         rows = rows.repartition(files)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "model")
-        .parquet(root)
-    )
+    replace_partitions(rows, root, "day", "model")
 
 
 def clear_topics(spark: SparkSession, root: str, as_of: str | dt.date, model: str) -> None:
@@ -59,15 +71,6 @@ def clear_topics(spark: SparkSession, root: str, as_of: str | dt.date, model: st
     empty.write.mode("overwrite").parquet(f"{root}/day={as_date(as_of)}/model={model}")
 
 
-def publish_topics(topics: DataFrame, root: str, as_of: str | dt.date, mode: str = "replace") -> None:
-    if mode == "replace":
-        replace_topics(topics, root, as_of)
-    elif mode == "append":
-        append_topics(topics, root, as_of)
-    else:
-        raise ValueError(f"unknown publish mode {mode!r}; use 'replace' or 'append'")
-
-
 def read_published(
     spark: SparkSession, root: str, as_of: str | dt.date, model: str | None = None
 ) -> DataFrame:

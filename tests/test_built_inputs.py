@@ -18,7 +18,7 @@ from tasteprint.operators.sketches import heavy_hitter_items
 from tasteprint.plans.evaluation import first_watched
 from tasteprint.sources.topics import named_weights
 from tasteprint.streaming import ingest
-from tests.test_properties import _reference_murmur3
+from tests.test_properties import reference_hash
 
 AT = dt.datetime(2026, 12, 31, 8, 0)
 DAY = dt.date(2026, 12, 30)
@@ -52,7 +52,7 @@ def test_hash_collision_found_by_search(spark):
     i = 0
     while pair is None:
         s = f"{i:016x}"
-        h = _reference_murmur3(s.encode(), 42)
+        h = reference_hash(s.encode(), 42)
         if h in seen:
             pair = (seen[h], s)
         seen[h] = s
@@ -62,7 +62,7 @@ def test_hash_collision_found_by_search(spark):
     out = hash_id_collisions(df).collect()
     assert len(out) == 1
     assert out[0].n_ids == 2 and list(out[0].ids) == sorted(pair)
-    assert out[0].h == _reference_murmur3(pair[0].encode(), 42)
+    assert out[0].h == reference_hash(pair[0].encode(), 42)
 
 
 def test_stream_ingest_with_restart(spark):
@@ -219,3 +219,36 @@ def test_weight_vectors_of_any_length_name_every_tag(spark):
     by_day = {(r.day.day, r.tag): r.idf for r in found.collect()}
     first, second, third = (dict(zip("abc", w)) for w in ([1.0, 0.0, 0.0], [0.0, 0.0, 3.0], [0.0, 0.0, 0.0]))
     assert by_day == {(d, t): w for d, day in ((1, first), (2, second), (3, third)) for t, w in day.items()}
+
+
+def test_tag_counts_of_a_batch_without_tags(spark):
+    from tasteprint.streaming import state
+
+    root = tempfile.mkdtemp(prefix="tag-counts-")
+    tags = spark.createDataFrame([("x", "war")], "item_id string, tag string")
+    state.tag_counts_batch(_history(spark, [("a", DAY, ["untagged"], AT, "web")]), 0, tags, root)
+    assert state.read_tag_counts(spark, root).count() == 0
+    later = _history(spark, [("a", DAY, ["x"], AT, "web"), ("b", DAY, ["x", "x"], AT, "web")])
+    for batch in (1, 1):  # the second time as after a restart
+        state.tag_counts_batch(later, batch, tags, root)
+    assert [tuple(r) for r in state.read_tag_counts(spark, root).collect()] == [(DAY, "war", 2, 1)]
+
+
+def test_profiles_are_merged_by_user_and_model(spark):
+    from tasteprint.plans.daily import read_profiles, upsert_profiles
+
+    table = os.path.join(tempfile.mkdtemp(prefix="profiles-"), "table")
+    schema = "user_id string, slot string, rank int, tag_name string, tag_score double"
+    old = spark.createDataFrame([("a", "tag", 1, "war", 2.0), ("b", "tag", 1, "sea", 1.0)], schema)
+    new = spark.createDataFrame([("a", "tag", 2, "spy", 1.0), ("a", "tag", 1, "sea", 3.0)], schema)
+    upsert_profiles(old, table, "M", DAY)
+    upsert_profiles(old, table, "Other", DAY)
+    for _ in range(2):
+        upsert_profiles(new, table, "M", AT.date())
+    got = {(r.model, r.user_id): (r.names, r.scores, r.updated_on) for r in read_profiles(spark, table).collect()}
+    assert got == {
+        ("M", "a"): (["sea", "spy"], [3.0, 1.0], AT.date()),
+        ("M", "b"): (["sea"], [1.0], DAY),
+        ("Other", "a"): (["war"], [2.0], DAY),
+        ("Other", "b"): (["sea"], [1.0], DAY),
+    }
