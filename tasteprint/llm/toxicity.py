@@ -1,18 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors.  The terms are
-words and the first few bytes of words (so that inflected forms of a term still
-meet), of which only those that mark toxic texts are kept.  The examples
-lie in an inverted index cut into blocks; the largest weight of each term in a
-block bounds every cosine inside it, and blocks that cannot hold a nearer
-example than those found are skipped.  The nearest examples vote by similarity.
+Texts are compared by the exact cosine of their TF-IDF vectors over all their
+terms: words and the first few bytes of words (so that inflected forms of a
+term still meet).  Every labelled example, toxic or clean, can be a neighbour.
+Terms that many examples hold are multiplied as one dense matrix; the others lie
+in an inverted index.  The nearest examples vote by similarity.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -26,16 +28,16 @@ from tasteprint.session import checkpoint_root
 STEMS = (4, 5, 6, 8)
 #: The classifier is fitted on this many labelled texts at most, taken by a hash of the text.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 500
-#: Share of toxic texts among those with a term, both labels weighing the same, from which it is kept.
-LEAST_SHARE = 0.98
-#: Log-likelihood ratio from which a term marks toxic texts (chance alone gives none among a million terms).
-LEAST_EVIDENCE = 30.0
 NEIGHBOURS = 15
-BLOCK = 64
-#: Votes, as a summed similarity, that the base rate counts for.
+#: Share of the examples from which on a term that they hold is in the dense matrix.
+DENSE_FROM = 0.1
+#: Texts compared at a time.
+TOGETHER = 64
+#: Votes that the base rate counts for; the nearest example has one.
 PRIOR_VOTES = 0.25
 REJECT_FROM = 0.7
+#: Cosine, short of 1 by rounding, from which on two texts have the same words.
+SAME = 1 - 1e-5
 #: Words whose terms a task remembers.
 MEMO = 1 << 16
 
@@ -47,90 +49,152 @@ def stems(word: bytes) -> list[bytes]:
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+    """Labelled examples as unit TF-IDF vectors."""
 
-    terms: dict[bytes, int]
+    #: All terms, separated by spaces: far smaller to hold and send than a dictionary.
+    listed: bytes
     idf: np.ndarray
-    #: For each block its postings: term -> (places in the block, weights).
-    blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]]
-    #: The largest weight of each term in each block.
-    most: np.ndarray
+    #: Row of each term in ``dense``, or -1.
+    row: np.ndarray
+    #: The postings of term t are those from ``first[t]`` to ``first[t + 1]``.
+    first: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
     #: Labels by example.
     toxic: np.ndarray
-    #: Share of toxic labels among texts without any term.
-    base: float
 
     def __post_init__(self) -> None:
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        #: The terms of words met before, as 32-bit numbers; terms that no example holds are numbered on.
+        self.known: dict[bytes, bytes] = {}
+        self.others: dict[bytes, int] = {}
+        #: Share of toxic labels.
+        self.base = float(self.toxic.mean()) if len(self.toxic) else 0.5
+        #: Weight of a term that no example holds.
+        self.unseen = 1 + np.log(1 + len(self.toxic))
+
+    @cached_property
+    def terms(self) -> dict[bytes, int]:
+        """The number of each term, made where texts are scored."""
+        return {t: i for i, t in enumerate(self.listed.split())}
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        """Weights of the common terms, by term and example."""
+        common = np.flatnonzero(self.row >= 0)
+        dense = np.zeros((len(common), len(self.toxic)), dtype=np.float32)
+        for row, term in enumerate(common):
+            own = slice(self.first[term], self.first[term + 1])
+            dense[row, self.example[own]] = self.weight[own]
+        return dense
 
     @classmethod
-    def from_counts(cls, terms: list[bytes], idf: np.ndarray, examples: list[tuple[dict[int, int], int]]) -> ToxicityModel:
+    def from_counts(cls, terms: list[bytes], idf: np.ndarray, examples: Iterable[tuple[dict[int, int], int]]) -> ToxicityModel:
         """From each example's term counts and label."""
-        without = [label for counts, label in examples if not counts]
-        held = [(*weights(counts, idf), label) for counts, label in examples if counts]
-        # Examples that lean on the same term share blocks, which keeps the bounds tight.
-        held.sort(key=lambda e: (int(e[0][e[1].argmax()]), e[2]))
-        blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        most = np.zeros((-(-len(held) // BLOCK), len(terms)), dtype=np.float32)
-        for b in range(len(most)):
-            postings: dict[int, list] = {}
-            for place, (at, weight, _) in enumerate(held[b * BLOCK : (b + 1) * BLOCK]):
-                for term, w in zip(at.tolist(), weight.tolist(), strict=True):
-                    postings.setdefault(term, []).append((place, w))
-            blocks.append({t: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for t, x in postings.items()})
-            for term, (_, w) in blocks[-1].items():
-                most[b, term] = np.nextafter(np.float32(w.max()), np.float32(2))
-        labels = np.array([label for *_, label in held], dtype=float)
-        base = (sum(without) + 0.5 * bool(not without)) / max(1, len(without))
-        return cls({t: i for i, t in enumerate(terms)}, idf, blocks, most, labels, base)
-
-    def counts(self, text: str | None) -> dict[int, int]:
-        """How often each of the model's terms occurs in a text."""
-        found: Counter = Counter()
+        pairs = ((np.fromiter(c, np.int32, len(c)), np.fromiter(c.values(), np.int32, len(c)), label) for c, label in examples)
+        return cls.from_arrays(b" ".join(terms), idf, pairs)
+
+    @classmethod
+    def from_arrays(cls, listed: bytes, idf: np.ndarray, examples: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> ToxicityModel:
+        """From each example's terms, how often it has them, and its label."""
+        ats, weighed, labels = [np.empty(0, np.int32)], [np.empty(0, np.float32)], []
+        for at, times, label in examples:
+            ats.append(at)
+            weighed.append(unit(times, idf[at]).astype(np.float32))
+            labels.append(label)
+        example = np.repeat(np.arange(len(labels), dtype=np.min_scalar_type(len(labels))), [len(at) for at in ats[1:]])
+        at, weight = np.concatenate(ats), np.concatenate(weighed)
+        del ats, weighed
+        held = np.bincount(at, minlength=len(idf))
+        common = held > DENSE_FROM * len(labels)
+        row = np.where(common, np.cumsum(common) - 1, -1)
+        order = np.argsort(at, kind="stable")
+        first = np.concatenate([[0], np.cumsum(held)])
+        return cls(listed, idf, row, first, example[order], weight[order], np.array(labels, dtype=float))
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's terms and how often each occurs; those from ``len(self.idf)`` on are in no example."""
         if len(self.known) > MEMO:
             self.known.clear()
-        for word, n in Counter(plain_words(text)).items():
-            terms = self.known.get(word)
-            if terms is None:
-                terms = self.known[word] = tuple(self.terms[s] for s in stems(word) if s in self.terms)
-            for term in terms:
-                found[term] += n
-        return found
+            self.others.clear()
+        words = Counter(plain_words(text))
+        for word in words.keys() - self.known.keys():
+            own = stems(word)
+            numbers = [self.terms.get(s, -1) for s in own]
+            if -1 in numbers:
+                start = len(self.idf)
+                numbers = [self.others.setdefault(s, start + len(self.others)) if n < 0 else n for s, n in zip(own, numbers, strict=True)]
+            self.known[word] = array("i", numbers).tobytes()
+        found = [*map(self.known.__getitem__, words)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at, place = np.unique(np.frombuffer(b"".join(found), np.int32), return_inverse=True)
+        return at, np.bincount(place, np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes), len(at)).astype(np.int32)
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's terms that examples hold, and their weights in its unit vector over all its terms."""
+        at, times = self.counts(text)
+        held = int(np.searchsorted(at, len(self.idf)))
+        idf = np.concatenate([self.idf[at[:held]], np.full(len(at) - held, self.unseen)])
+        return at[:held], unit(times, idf)[:held]
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each vector with each example."""
+        common = np.zeros((len(vectors), len(self.dense)), dtype=np.float32)
+        for i, (at, weight) in enumerate(vectors):
+            row = self.row[at]
+            common[i, row[row >= 0]] = weight[row >= 0]
+        cosines = common @ self.dense
+        for i, (at, weight) in enumerate(vectors):
+            at, weight = at[self.row[at] < 0], weight[self.row[at] < 0]
+            start, size = self.first[at], self.first[at + 1] - self.first[at]
+            postings = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+            there = np.repeat(weight, size) * self.weight[postings]
+            cosines[i] += np.bincount(self.example[postings], there, len(self.toxic)).astype(np.float32)
+        return cosines
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine above 0 (ties: the earlier), and their cosines."""
-        bounds = self.most[:, at] @ weight
-        best, near = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(near) == k and bounds[block] < near[-1]):
-                break
-            cosine = np.zeros(BLOCK)
-            for term, w in zip(at.tolist(), weight.tolist(), strict=True):
-                if term in self.blocks[block]:
-                    places, weights_there = self.blocks[block][term]
-                    cosine[places] += w * weights_there
-            places = np.flatnonzero(cosine)
-            best = np.concatenate([best, block * BLOCK + places])
-            near = np.concatenate([near, cosine[places]])
-            order = np.lexsort((best, -near))[:k]
-            best, near = best[order], near[order]
-        return best, near
-
-    def score(self, text: str | None) -> float:
-        """Between 0 and 1: the neighbours' share of toxic labels, weighted by similarity and drawn to the base rate."""
-        counts = self.counts(text)
-        if not counts:
-            return self.base
-        best, near = self.nearest(*weights(counts, self.idf))
-        votes = near * near
-        return float((votes @ self.toxic[best] + PRIOR_VOTES * self.base) / (votes.sum() + PRIOR_VOTES))
+        return highest(self.cosines([(at, weight)])[0], k)
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
+        """Between 0 and 1 each, by the votes of the nearest examples."""
+        for some in batched(texts, TOGETHER):
+            for cosines in self.cosines([self.vector(t) for t in some]):
+                yield self.vote(*highest(cosines, NEIGHBOURS))
+
+    def vote(self, best: np.ndarray, near: np.ndarray) -> float:
+        """The share of votes for toxic, weighted by similarity to the nearest one's and drawn to the base rate.
+
+        The rarer label's votes count more, by the root of the ratio of both
+        labels: it is outnumbered around most texts, but must not win by chance.
+        A text with the words of an example takes its label.
+        """
+        if len(near) and near[0] > SAME:
+            return float(self.toxic[best[near > SAME]].mean())
+        votes = (near / near[:1]).astype(float) ** 2
+        toxic = float(votes @ self.toxic[best]) + PRIOR_VOTES * self.base
+        clean = float(votes.sum()) + PRIOR_VOTES - toxic
+        toxic, clean = toxic * (1 - self.base) ** 0.5, clean * self.base**0.5
+        return toxic / (toxic + clean) if toxic + clean > 0 else self.base
+
+
+def highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the k highest above 0; of equal ones the earlier."""
+    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+    best = np.flatnonzero((cosines >= least) & (cosines > 0))
+    best = best[np.argsort(-cosines[best], kind="stable")][:k]
+    return best, cosines[best]
+
+
+def unit(times: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of terms that occur so many times, of length 1 together."""
+    weight = (1 + np.log(times)) * idf
+    return weight / np.sqrt((weight**2).sum()) if len(weight) else weight
 
 
 def weights(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's terms and their TF-IDF weights, of length 1 together."""
+    """The terms of ``counts`` and their TF-IDF weights."""
     at = np.fromiter(counts, dtype=np.int64, count=len(counts))
-    weight = (1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(counts)))) * idf[at]
-    return at, weight / np.sqrt((weight**2).sum())
+    return at, unit(np.fromiter(counts.values(), dtype=float, count=len(counts)), idf[at])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
@@ -145,52 +209,30 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     share = min(1.0, max_examples / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    # Copies of a text would make all its words look telling.
+    # Copies of a text would outvote its other neighbours.
     examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
-    total = {toxic: n for toxic, n in examples.groupBy("toxic").count().collect()}
-    toxic, clean = total.get(1, 0), total.get(0, 0)
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
+        held: Counter = Counter()
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
-                counts[label].update({s for word in set(plain_words(text)) for s in stems(word)})
-        terms = [*(counts[0].keys() | counts[1].keys())]
-        yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
-
-    found = examples.mapInPandas(seen, "term binary, toxic long, clean long").groupBy("term")
-    found = found.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    kept = (
-        found.withColumn("evidence", evidence(toxic, clean))
-        .where(F.col("evidence") >= LEAST_EVIDENCE)
-        .where(F.col("toxic") * clean * (1 - LEAST_SHARE) >= F.col("clean") * toxic * LEAST_SHARE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    terms = [bytes(r.term) for r in kept]
-    idf = np.array([1 + np.log((1 + toxic + clean) / (1 + r.toxic + r.clean)) for r in kept])
-    empty = ToxicityModel({t: i for i, t in enumerate(terms)}, idf, [], np.zeros((0, len(terms))), np.empty(0), 0.5)
-
-    @F.pandas_udf("map<int, int>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(empty.counts(t)) for t in texts])
-
-    return ToxicityModel.from_counts(terms, idf, [(dict(c), y) for c, y in examples.select(counted("text"), "toxic").collect()])
-
+            for text in batch["text"]:
+                held.update({s for word in set(plain_words(text)) for s in stems(word)})
+        yield pd.DataFrame({"term": [*held], "n": [*held.values()]})
 
-def evidence(toxic: int, clean: int) -> Column:
-    """Log-likelihood ratio of a term's ``toxic`` and ``clean`` counts, given how many texts have each label."""
-    rate = (F.col("toxic") + F.col("clean")) / F.lit(toxic + clean)
+    found = examples.mapInPandas(seen, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    listed = b" ".join(found["term"].to_pylist())
+    idf = 1 + np.log((1 + examples.count()) / (1 + found["n"].to_numpy()))
+    empty = documents.sparkSession.sparkContext.broadcast(ToxicityModel.from_arrays(listed, idf, []))
 
-    def part(seen: Column, total: int) -> Column:
-        unseen = F.lit(total) - seen
-        own = seen / F.lit(max(1, total))
-        return F.when(seen > 0, seen * F.log(own / rate)).otherwise(0.0) + F.when(
-            unseen > 0, unseen * F.log((1 - own) / (1 - rate))
-        ).otherwise(0.0)
+    @F.pandas_udf("struct<at: binary, times: binary>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[x.tobytes() for x in empty.value.counts(t)] for t in texts], columns=["at", "times"])
 
-    return 2 * (part(F.col("toxic"), toxic) + part(F.col("clean"), clean))
+    rows = examples.select(counted("text").alias("c"), "toxic").select("c.*", "toxic").toArrow()
+    pairs = ((np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(n.as_buffer(), np.int32), y.as_py()) for a, n, y in zip(*rows.columns, strict=True))
+    model = ToxicityModel.from_arrays(listed, idf, pairs)
+    empty.destroy()
+    return model
 
 
 def toxicity_score(model: ToxicityModel, documents: DataFrame) -> Column:
@@ -199,8 +241,7 @@ def toxicity_score(model: ToxicityModel, documents: DataFrame) -> Column:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        model = shared.value
-        return pd.Series([model.score(t) for t in texts], dtype="float64")
+        return pd.Series([*shared.value.scores(texts)], dtype="float64")
 
     return scored("text")
 

@@ -46,6 +46,20 @@ def test_nearest_examples_equal_brute_force():
         assert np.allclose(model.nearest(at, weight)[1], sorted(every, reverse=True)[: toxicity.NEIGHBOURS])
 
 
+def test_clean_examples_vote_and_one_insult_in_a_long_text_weighs_little(spark):
+    rnd = random.Random(7)
+    words = [f"{a}{b}" for a in "bcdfghjklm" for b in ("aro", "eni", "ilu", "omi", "upe", "ake", "osti", "ulda")]
+    rows = [(i, " ".join(rnd.choices(words, k=25)), 0) for i in range(300)]
+    rows += [(300 + i, " ".join(["grumblex", "snarlox"] + rnd.choices(words, k=6)), 1) for i in range(100)]  # made-up insults
+    labels = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labels.drop("toxic"), labels.select("doc_id", "toxic"))
+    assert len(model.toxic) == 400
+    long = " ".join(rnd.choices(words, k=1500) + ["grumblex"])
+    short = " ".join(["grumblex", "snarlox"] + rnd.choices(words, k=6))
+    scores = [*model.scores([long, short])]
+    assert scores[0] < toxicity.REJECT_FROM <= scores[1]
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     rnd = random.Random(2)
     rows = [(i, [rnd.uniform(-1, 1) for _ in range(5)]) for i in range(400)]
