@@ -1,7 +1,7 @@
 """Find credentials in texts, and tell them from look-alikes with a random forest (DataFrame operations only).
 
-Any long run of key characters with a digit is a finding.  Most are not secrets:
-checksums, commit ids, serial numbers, placeholders.  A random forest trained on
+Any long run of key characters with a digit is a finding, and so is whatever is
+assigned to a word that names a credential.  Most are not secrets: checksums, commit ids, serial numbers, placeholders.  A random forest trained on
 labelled findings judges each by its length, its changes between kinds of
 characters, how much of it common words cover, the path it was found under and
 the words beside it.
@@ -35,30 +35,48 @@ TELLING = {
 }
 
 
+#: What is assigned to a credential word: all between quotes, or up to white space.
+ASSIGNED = (
+    rf"(?i)((?<![a-z])(?:{TELLING['credential'].replace('(', '(?:')}|key)[\w.\-]*[\"']?\s*(?::=|=>|[=:])\s*(?:(?:bearer|basic)\s+)?)"
+    r"(?:([\"'])((?:(?!\2).)+)\2|([^\s\"'][^\s\"',;]*))"
+)
+#: Noncharacters put around assigned values while a text is cut into words.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+
+
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``(doc_id, path, word, before, value, after)``: every finding, with its place among the text's words."""
-    words = documents.select("doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"\s+", -1).alias("words"))
-    long_words = F.filter(
-        F.transform("words", lambda w, i: F.when(F.length(w) >= LEAST_CHARS, F.struct(i.alias("at"), w.alias("w")))),
-        lambda x: x.isNotNull() & x["w"].rlike(r"\d"),
+    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, ""), ASSIGNED, f"$1$2{OPEN}$3$4{CLOSE}$2")
+    words = documents.select("doc_id", F.col(path).cast("string").alias("path"), F.split(marked, r"\s+", -1).alias("words"))
+    hits = F.filter(
+        F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_CHARS) | w.contains(OPEN), F.struct(i.alias("at"), w.alias("w")))),
+        lambda x: x.isNotNull() & (x["w"].rlike(r"\d") | x["w"].contains(OPEN)),
     )
-    found = words.select("*", F.explode(long_words).alias("hit")).select("*", F.explode(_values(F.col("hit.w"))).alias("value"))
-    at = F.col("hit.at")
+    found = words.select("*", F.explode(hits).alias("hit"))
+    # A quoted value may go on over several words.
+    whole = F.array_join(F.slice("words", F.col("hit.at") + 1, F.size("words")), " ")
+    open_end = F.length(F.substring_index("hit.w", OPEN, -1)) == F.length(F.substring_index(F.substring_index("hit.w", OPEN, -1), CLOSE, 1))
+    own = F.when(F.col("hit.w").contains(OPEN) & open_end, F.concat(F.substring_index(whole, CLOSE, 1), F.lit(CLOSE))).otherwise(F.col("hit.w"))
+    found = found.withColumn("own", own).select("*", F.explode(_values(F.col("own"))).alias("value"))
+    at, plain = F.col("hit.at"), F.translate("own", OPEN + CLOSE, "")
     earlier = F.slice("words", F.greatest(at - BESIDE + 1, F.lit(1)), F.least(at, F.lit(BESIDE)))
-    own = F.left("hit.w", F.position(F.col("value"), F.col("hit.w")) - 1)
+    before = F.left(plain, F.position(F.col("value"), plain) - 1)
+    later = at + 1 + F.size(F.split("own", " ", -1))
     return found.select(
         "doc_id",
         "path",
         at.alias("word"),
-        F.concat_ws(" ", earlier, own).alias("before"),
+        F.translate(F.concat_ws(" ", earlier, before), OPEN + CLOSE, "").alias("before"),
         "value",
-        F.array_join(F.slice("words", at + 2, F.lit(BESIDE)), " ").alias("after"),
+        F.translate(F.array_join(F.slice("words", later, F.lit(BESIDE)), " "), OPEN + CLOSE, "").alias("after"),
     )
 
 
 def _values(word: Column) -> Column:
-    runs = F.array_distinct(F.regexp_extract_all(word, F.lit(VALUE), F.lit(0)))
-    return F.filter(runs, lambda run: run.rlike(r"\d"))
+    """Assigned values, and long runs with a digit outside them."""
+    assigned = F.regexp_extract_all(word, F.lit(f"{OPEN}([^{CLOSE}]+){CLOSE}"), F.lit(1))
+    runs = F.regexp_extract_all(F.regexp_replace(word, f"{OPEN}[^{CLOSE}]+{CLOSE}", " "), F.lit(VALUE), F.lit(0))
+    return F.array_distinct(F.concat(assigned, F.filter(runs, lambda run: run.rlike(r"\d"))))
 
 
 def features(findings: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -116,3 +116,12 @@ def test_secret_candidates(spark):
     rows = [(1, f'set token = "{key}" in the header', "a"), (2, None, None), (3, "", "b"), (4, "x" * 50000 + " end", "c")]
     found = secrets.find_candidates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert [(r.doc_id, r.word, r.value, r.before, r.after) for r in found] == [(1, 3, key, 'set token = "', "in the header")]
+
+
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    text = "db password=hunter2 and SECRET: 'two words!' then api_key = abcdefghijklmnopqrst, token=\"p$ss!w0rd\" end"
+    found = secrets.find_candidates(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).collect()
+    assert [(r.word, r.value) for r in found] == [(1, "hunter2"), (4, "two words!"), (9, "abcdefghijklmnopqrst"), (10, "p$ss!w0rd")]
+    assert found[1].before == "password=hunter2 and SECRET: '"
+    assert found[1].after == "then api_key ="
