@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ SCALE = 1_000_000_000
 TOP_TERMS = 200
 #: Indicator columns of a block, unless one term alone needs more.
 COLUMNS = 256
-#: Counts that a task holds before it passes them on.
-HELD = 300_000
 
 #: ASCII letters in lower case and all bytes of other characters; the rest to spaces.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -40,39 +39,34 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     """``(lang, term, uses)``: each term that enough of the language's documents hold.
 
     ``uses`` lists the sources that use it as ``(source, n)``.  Each task adds up
-    what it reads, so a source or term with very many rows arrives as one row
-    from each task.
+    what it reads batch by batch, so a source or term with very many rows arrives
+    as one row from each batch.
     """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        occurrences, holders = defaultdict(Counter), defaultdict(Counter)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
-                terms = utf8(text).translate(LETTERS).split()
-                occurrences[lang, source].update(terms)
-                holders[lang, source].update(set(terms))
-            if sum(map(len, occurrences.values())) >= HELD:
-                yield from _rows(occurrences, holders)
-                occurrences.clear()
-                holders.clear()
-        yield from _rows(occurrences, holders)
-
-    texts = documents.select("text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
-    rows = texts.mapInPandas(counted, "lang string, source string, term binary, n long, documents long")
+            texts = defaultdict(list)
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                texts[lang, source].append(text)
+            # Source by source, so that the counters in use stay few.
+            for (lang, source), own in texts.items():
+                occurrences, holders = Counter(), Counter()
+                for text in own:
+                    terms = utf8(text).translate(LETTERS).split()
+                    occurrences.update(terms)
+                    holders.update(set(terms))
+                names = [pa.repeat(name, len(occurrences)) for name in (lang, source)]
+                counts = [pa.array(c, pa.int64()) for c in (occurrences.values(), map(holders.__getitem__, occurrences))]
+                yield pa.record_batch([*names, pa.array(occurrences, pa.binary()), *counts], [*"lang source term n documents".split()])
+
+    named = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
+    rows = documents.select(*named, "text").mapInArrow(counted, "lang string, source string, term binary, n long, documents long")
     # One exchange serves both groupings.
     totals = rows.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     terms = totals.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("uses"))
     return terms.where(F.col("documents") >= min_documents).select("lang", F.col("term").cast("string").alias("term"), "uses")
 
 
-def _rows(occurrences: dict[tuple[str, str], Counter], holders: dict[tuple[str, str], Counter]) -> Iterator[pd.DataFrame]:
-    for (lang, source), terms in occurrences.items():
-        held = holders[lang, source]
-        yield pd.DataFrame(
-            {"lang": lang, "source": source, "term": [*terms], "n": [*terms.values()], "documents": [held[t] for t in terms]}
-        )
-
-
 def level_products(levels: np.ndarray, totals: list[int]) -> np.ndarray:
     """The divergence of each source (row) from each other (column), over some terms.
 
