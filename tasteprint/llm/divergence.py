@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasteprint.llm.text import utf8
@@ -67,7 +68,19 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     return terms.where(F.col("documents") >= min_documents).select("lang", F.col("term").cast("string").alias("term"), "uses")
 
 
-def level_products(levels: np.ndarray, totals: list[int]) -> np.ndarray:
+def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Smoothed shares in whole parts of ``SCALE``."""
+    if counts.size and int(counts.max()) >= 2**62 // SCALE:
+        counts = counts.astype(object)  # whole numbers of any size
+    return (1 + SCALE * (counts + 1) // totals).astype(np.int64)
+
+
+def gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """How far shares ``p`` lie from ``q``."""
+    return (p - q) ** 2 // q
+
+
+def level_products(levels: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The divergence of each source (row) from each other (column), over some terms.
 
     ``levels`` holds how often each source (column) uses each term (row).
@@ -93,9 +106,8 @@ def level_products(levels: np.ndarray, totals: list[int]) -> np.ndarray:
         level = ordered[place, source]
         indicators = (block[:, source] == level).astype(np.float64)  # products are exact below 2^53
         joint = (indicators.T @ indicators).astype(np.int64)
-        share = np.array([1 + SCALE * (int(n) + 1) // totals[s] for n, s in zip(level, source, strict=True)], dtype=np.int64)
-        gap = share[:, None] - share[None, :]
-        priced = joint * (gap * gap // share[None, :])
+        share = shares(level, totals[source])
+        priced = joint * gaps(share[:, None], share[None, :])
         first = np.flatnonzero(np.diff(source, prepend=-1))
         sums += np.add.reduceat(np.add.reduceat(priced, first, axis=0), first, axis=1)
         start += size
@@ -111,79 +123,71 @@ def source_sizes(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return sizes.select("lang", "source", F.coalesce("size", F.lit(0)).alias("size"), F.coalesce("vocabulary", F.lit(0)).alias("vocabulary"))
 
 
-def source_divergence(terms: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(lang, source, item, value)``: how far each source diverges from each other one, ``item``, of its language.
+def compared(terms: DataFrame, sizes: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
+    """``(lang, source, part, item, value)``: partial results of each task.
 
+    Part ``pair`` has the task's share of the divergence from each source of the
+    language, part ``term`` its ``top_terms`` most typical terms of each source.
     A task holds one number for each pair of sources, as the result does.
     """
-    known: dict[str, tuple[list[str], list[int]]] = {}
-    for row in sizes.where("vocabulary > 0").orderBy("lang", "source").toArrow().to_pylist():
-        names, totals = known.setdefault(row["lang"], ([], []))
-        names.append(row["source"])
-        totals.append(row["size"] + row["vocabulary"])
+    known: dict[str, tuple[list[str], np.ndarray]] = {}
+    rows = sizes.where("vocabulary > 0").orderBy("lang", "source").toArrow().to_pylist()
+    for lang, own in groupby(rows, lambda row: row["lang"]):
+        own = [*own]
+        known[lang] = [r["source"] for r in own], np.array([r["size"] + r["vocabulary"] for r in own])
     shared = terms.sparkSession.sparkContext.broadcast(known)
 
-    def priced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
         for batch in batches:
             for lang, own in batch.groupby("lang"):
                 names, totals = shared.value[lang]
                 place = {name: i for i, name in enumerate(names)}
+                used = own["uses"].map(len).to_numpy()
+                column = [place[use["source"]] for uses in own["uses"] for use in uses]
                 levels = np.zeros((len(own), len(names)), dtype=np.int64)
-                for i, uses in enumerate(own["uses"]):
-                    for use in uses:
-                        levels[i, place[use["source"]]] = use["n"]
+                levels[np.repeat(np.arange(len(own)), used), column] = [use["n"] for uses in own["uses"] for use in uses]
                 sums[lang] = sums.get(lang, 0) + level_products(levels, totals)
+                # All sources together have every use, and each kept term once for smoothing.
+                vocabulary = own["vocabulary"].iloc[0]
+                q = shares(levels.sum(axis=1), (totals - vocabulary).sum() + vocabulary)
+                terms = own["term"].to_numpy()
+                for name, level, total in zip(names, levels.T, totals, strict=True):
+                    p = shares(level, total)
+                    typical = np.flatnonzero((level > 0) & (p > q))
+                    value = gaps(p[typical], q[typical])
+                    best = np.lexsort((terms[typical], -value))[:top_terms]
+                    yield pd.DataFrame({"lang": lang, "source": name, "part": "term", "item": terms[typical][best], "value": value[best]})
         for lang, values in sums.items():
             names = shared.value[lang][0]
             for name, row in zip(names, values, strict=True):
-                yield pd.DataFrame({"lang": lang, "source": name, "item": names, "value": row})
-
-    rows = terms.select("lang", "uses").mapInPandas(priced, "lang string, source string, item string, value long")
-    values = rows.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    pairs = sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
-    return pairs.join(values, ["lang", "source", "item"], "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value"))
-
-
-def _share(count: str, size: str) -> Column:
-    return F.expr(f"1 + cast({count} + 1 AS decimal(20, 0)) * {SCALE}BD div cast({size} + vocabulary AS decimal(20, 0))")
-
+                yield pd.DataFrame({"lang": lang, "source": name, "part": "pair", "item": names, "value": row})
 
-def typical_terms(terms: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(lang, source, item, value)``: terms that a source uses more than its language does, and by how much."""
-    whole = sizes.groupBy("lang").agg(F.sum("size").alias("lang_size"))
-    total = F.aggregate("uses", F.lit(0).cast("long"), lambda n, use: n + use["n"])
-    uses = terms.select("lang", F.col("term").alias("item"), total.alias("lang_n"), F.explode("uses").alias("use"))
-    uses = uses.select("lang", "item", "lang_n", "use.source", "use.n").join(sizes, ["lang", "source"]).join(whole, "lang")
-    shares = uses.select(
-        "lang",
-        "source",
-        "item",
-        _share("n", "size").alias("p"),
-        _share("lang_n", "lang_size").alias("q"),
-    )
-    return shares.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
+    known_terms = terms.join(sizes.select("lang", "vocabulary").distinct(), "lang")
+    return known_terms.mapInPandas(work, "lang string, source string, part string, item string, value long")
 
 
 def divergence_audit(documents: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     """``(lang, source, part, item, value, rank)`` for every language and source that ``documents`` names.
 
     Part ``pair`` ranks all other sources of the language by their divergence,
-    part ``term`` the ``top_terms`` most typical terms of the source; equal values
-    rank by name.  Null languages, sources and texts count as empty strings.  A
-    source without terms diverges from others by what smoothing gives it; where a
-    language has no kept term, all divergences are 0.
+    part ``term`` the ``top_terms`` terms that the source uses most beyond its
+    language's share; equal values rank by name.  Null languages, sources and
+    texts count as empty strings.  A source without terms diverges from others by
+    what smoothing gives it; where a language has no kept term, all divergences
+    are 0.
     """
     checkpoint_root(documents.sparkSession)
     terms = term_counts(documents).checkpoint()
     sizes = source_sizes(documents, terms).checkpoint()
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = source_divergence(terms, sizes).withColumn("rank", F.row_number().over(order))
-    best = typical_terms(terms, sizes).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
-    columns = ("item", "value", "rank")
-    return pairs.select("lang", "source", F.lit("pair").alias("part"), *columns).unionByName(
-        best.select("lang", "source", F.lit("term").alias("part"), *columns)
-    )
+    parts = compared(terms, sizes, top_terms)
+    # Pairs in languages without a kept term have no other row.
+    pairs = sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang")
+    parts = parts.unionByName(pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).alias("value")))
+    values = parts.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).where("part = 'term' OR source <> item")
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    ranked = values.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    return ranked.select("lang", "source", "part", "item", "value", "rank")
 
 
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,8 +60,8 @@ def test_blocks_of_any_width_give_the_same_sums():
 
     rnd = np.random.default_rng(2)
     levels = rnd.zipf(1.4, (700, 9)).clip(0, 10**6) - 1
-    totals = [int(n) for n in levels.sum(axis=0) + len(levels)]
-    shares = np.array([[1 + 10**9 * (int(n) + 1) // t for n, t in zip(row, totals)] for row in levels], dtype=object)
+    totals = levels.sum(axis=0) + len(levels)
+    shares = np.array([[1 + 10**9 * (int(n) + 1) // int(t) for n, t in zip(row, totals)] for row in levels], dtype=object)
     got = divergence.level_products(levels, totals)
     for a in range(9):
         for b in range(9):
