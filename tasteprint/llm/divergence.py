@@ -18,7 +18,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasteprint.llm.text import utf8
@@ -29,6 +29,8 @@ MIN_DOCUMENTS = 3
 #: Shares are whole parts of this number.
 SCALE = 1_000_000_000
 TOP_TERMS = 200
+#: Shares in which a source's terms are first ranked.
+SPREAD = 32
 #: Indicator columns of a block, unless one term alone needs more.
 COLUMNS = 256
 
@@ -180,14 +182,21 @@ def divergence_audit(documents: DataFrame, top_terms: int = TOP_TERMS) -> DataFr
     checkpoint_root(documents.sparkSession)
     terms = term_counts(documents).checkpoint()
     sizes = source_sizes(documents, terms).checkpoint()
-    parts = compared(terms, sizes, top_terms)
+    parts = compared(terms, sizes, top_terms).checkpoint()
     # Pairs in languages without a kept term have no other row.
-    pairs = sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang")
-    parts = parts.unionByName(pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).alias("value")))
-    values = parts.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).where("part = 'term' OR source <> item")
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    ranked = values.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
-    return ranked.select("lang", "source", "part", "item", "value", "rank")
+    named = sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
+    sums = parts.where("part = 'pair' AND source <> item").select("lang", "source", "item", "value")
+    pairs = named.withColumn("value", F.lit(0)).unionByName(sums).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # The best of each share of the terms first: one source's terms from very many tasks never meet in one place.
+    best = parts.where("part = 'term'").withColumn("share", F.pmod(F.xxhash64("item"), F.lit(SPREAD)))
+    best = best.withColumn("rank", ranked("lang", "source", "share")).where(F.col("rank") <= top_terms)
+    best = best.withColumn("rank", ranked("lang", "source")).where(F.col("rank") <= top_terms)
+    pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", ranked("lang", "source").alias("rank"))
+    return pairs.unionByName(best.select(*pairs.columns))
+
+
+def ranked(*group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("value"), "item"))
 
 
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
