@@ -8,7 +8,7 @@ from the words with the highest bounds first.  Once a language has enough phrase
 that score no less than the bound of every word not yet grown, it is settled and
 the rest of the text is never counted.
 
-The text is read once for each length.  Which stretches of it a task counts is
+Each reading of the text counts the next longer phrases.  Which stretches of it a task counts is
 decided by bit tables of phrase hashes.  They let a few needless stretches
 through, never lose one, and all counts are taken from the words themselves.
 """
@@ -38,9 +38,9 @@ FIRST_SHARE = 8
 #: Bits in a table for each phrase, and the most bits: 64 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 29
 #: Bytes of text hashed together in a task.
-CHUNK = 1 << 21
-#: Phrases that a task counts before it passes them on.
-HELD = 400_000
+CHUNK = 1 << 18
+#: Phrases of a language that a task counts before it passes them on.
+HELD = 150_000
 UNLIMITED = (1 << 63) - 1
 
 #: A-Z in lower case, a tab to a space, what ends a piece to a line end.
@@ -117,11 +117,11 @@ def phrase_table(phrases: DataFrame) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(PhraseTable(table))
 
 
-def phrase_counts(documents: DataFrame, length: int, *choices: list[Test]) -> DataFrame:
-    """``(lang, phrase, n)``: how often each stretch of ``length`` words occurs that passes all tests of any choice.
+def phrase_counts(documents: DataFrame, choices: dict[int, list[list[Test]]]) -> DataFrame:
+    """``(lang, phrase, n)``: how often each stretch of words occurs that passes all tests of any choice for its length.
 
-    Without choices every stretch counts.  A row with an empty phrase holds the
-    number of all stretches counted.
+    Single words need no test.  A row with an empty phrase holds the number of
+    all stretches counted.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,13 +129,13 @@ def phrase_counts(documents: DataFrame, length: int, *choices: list[Test]) -> Da
         for batch in batches:
             texts = defaultdict(list)
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                texts[lang].append(utf8(text).translate(PIECES))
+                texts[lang].append(text)
             for lang, own in texts.items():
                 reader = readers.setdefault(lang, Stretches(lang))
                 for text in _joined(own):
-                    found = _chosen(reader, text, length, choices)
-                    counts[lang].update(found)
-                    counts[lang][b""] += len(found)
+                    for found in _chosen(reader, text, choices):
+                        counts[lang].update(found)
+                        counts[lang][b""] += len(found)
                     if len(counts[lang]) >= HELD:
                         yield _counts(lang, counts.pop(lang))
         for lang, own in counts.items():
@@ -145,32 +145,38 @@ def phrase_counts(documents: DataFrame, length: int, *choices: list[Test]) -> Da
     return texts.mapInArrow(counted, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _joined(texts: list[bytes]) -> Iterator[bytes]:
+def _joined(texts: list[str | None]) -> Iterator[bytes]:
     """Texts put together, line by line, to about ``CHUNK`` bytes."""
-    start = size = 0
-    for stop, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= CHUNK or stop == len(texts):
-            yield b"\n".join(texts[start:stop])
-            start, size = stop, 0
-
-
-def _chosen(reader: Stretches, text: bytes, length: int, choices: tuple[list[Test], ...]) -> list[bytes]:
-    """The chosen stretches of the text, their words one space apart."""
-    if length == 1 and not choices:
-        return text.split()
+    held, size = [], 0
+    for text in texts:
+        held.append(utf8(text).translate(PIECES))
+        size += len(held[-1])
+        if size >= CHUNK:
+            yield b"\n".join(held)
+            held, size = [], 0
+    if held:
+        yield b"\n".join(held)
+
+
+def _chosen(reader: Stretches, text: bytes, choices: dict[int, list[list[Test]]]) -> Iterator[list[bytes]]:
+    """The chosen stretches of the text, their words one space apart, for each length."""
+    if choices.keys() == {1}:
+        yield text.split()
+        return
     reader.read(text)
-    chosen = []
-    for tests in choices:
-        at = reader.whole(length)
-        for table, first, number in tests:
-            at = at[table.value.has(reader.hashes(at + first, number))]
-        chosen.append(at)
-    at = np.unique(np.concatenate(chosen)) if len(chosen) > 1 else chosen[0]
-    # The reader puts one byte before the text.
-    bounds = zip((reader.starts[at] - 1).tolist(), (reader.stops[at + length - 1] - 1).tolist(), strict=True)
-    found = [text[a:b] for a, b in bounds]
-    return [b" ".join(x.split()) for x in found] if b"  " in text else found
+    spaced = b"  " in text
+    for length, options in choices.items():
+        chosen = []
+        for tests in options:
+            at = reader.whole(length)
+            for table, first, number in tests:
+                at = at[table.value.has(reader.hashes(at + first, number))]
+            chosen.append(at)
+        at = np.unique(np.concatenate(chosen)) if len(chosen) > 1 else chosen[0]
+        # The reader puts one byte before the text.
+        bounds = zip((reader.starts[at] - 1).tolist(), (reader.stops[at + length - 1] - 1).tolist(), strict=True)
+        found = [text[a:b] for a, b in bounds]
+        yield [b" ".join(x.split()) for x in found] if spaced else found
 
 
 def _counts(lang: str, counts: Counter) -> pa.RecordBatch:
@@ -187,15 +193,19 @@ def grown_phrases(documents: DataFrame, words: DataFrame, frontier: DataFrame, m
 
     ``frontier(lang, upto)`` opens each language's words that occur at most ``upto`` times.
     """
+
+    def frequent(choices: dict[int, list[list[Test]]]) -> DataFrame:
+        counts = phrase_counts(documents, choices).where((F.col("n") >= min_count) & (F.col("phrase") != b""))
+        return counts.withColumn("length", F.size(F.split(F.col("phrase").cast("string"), " "))).checkpoint()
+
     words = words.join(frontier, "lang")
-    known = words.select("lang", "phrase", F.lit(1).alias("length"), "n")
+    known = words.select("lang", "phrase", "n", F.lit(1).alias("length"))
     last, heads = phrase_table(words), phrase_table(words.where("n <= upto"))
-    for length in range(2, LONGEST + 1):
-        counts = phrase_counts(documents, length, [(last, length - 1, 1), (heads, 0, length - 1)])
-        longer = counts.where((F.col("n") >= min_count) & (F.col("phrase") != b"")).checkpoint()
-        known = known.unionByName(longer.withColumn("length", F.lit(length)))
-        if length < LONGEST:
-            heads = phrase_table(longer)
+    for lengths in ((2,), (3,), (4, 5)):  # few phrases of three words are frequent, so what follows them needs one reading
+        head = lengths[0] - 1
+        longer = frequent({n: [[(last, n - 1, 1), (heads, 0, head)]] for n in lengths})
+        known = known.unionByName(longer)
+        heads = phrase_table(longer)
     # Phrases that begin with other words matter too: as second parts, and where a phrase is always preceded by one word.
     partly = frontier.where(F.col("upto") < UNLIMITED).select("lang")
     grown = known.where("length > 1").join(partly, "lang", "left_semi")
@@ -204,13 +214,9 @@ def grown_phrases(documents: DataFrame, words: DataFrame, frontier: DataFrame, m
     seconds = grown.where("length > 2").withColumn("first", F.explode(F.sequence(F.lit(2), F.col("length") - 1)))
     seconds = phrase_table(seconds.select("lang", _part("first", "length").alias("phrase")).distinct())
     tails = phrase_table(grown)
-    for length in range(2, LONGEST + 1):
-        choices = [[(seconds, 0, length)]] if length < LONGEST else []
-        choices += [[(tails, 1, length - 1)]] if length > 2 else []
-        counts = phrase_counts(documents, length, *choices)
-        others = counts.where((F.col("n") >= min_count) & (F.col("phrase") != b"")).checkpoint()
-        known = known.unionByName(others.withColumn("length", F.lit(length)))
-    return known.dropDuplicates(["lang", "phrase"])
+    others = {n: [[(seconds, 0, n)], [(tails, 1, n - 1)]] for n in range(3, LONGEST)}
+    others |= {2: [[(seconds, 0, 2)]], LONGEST: [[(tails, 1, LONGEST - 1)]]}
+    return known.unionByName(frequent(others)).dropDuplicates(["lang", "phrase"])
 
 
 def scored_phrases(known: DataFrame, totals: DataFrame) -> DataFrame:
@@ -246,7 +252,7 @@ def collocations(documents: DataFrame, phrases: int = PHRASES, min_count: int =
     ``a``, then by the phrase.  A null language is ``und``; null texts are empty.
     """
     checkpoint_root(documents.sparkSession)
-    counted = phrase_counts(documents, 1).where(F.col("n") >= min_count).checkpoint()
+    counted = phrase_counts(documents, {1: []}).where(F.col("n") >= min_count).checkpoint()
     totals = counted.where(F.col("phrase") == b"").select("lang", "n")
     words = counted.where(F.col("phrase") != b"")
     rising = Window.partitionBy("lang").orderBy("n")
