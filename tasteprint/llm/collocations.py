@@ -33,8 +33,9 @@ from tasteprint.session import checkpoint_root
 MIN_COUNT = 100
 LONGEST = 5
 PHRASES = 2000
-#: The first words grown make up this part of a language's text.
-FIRST_SHARE = 8
+#: Phrases are first grown from so many words for each phrase wanted, or from the rarest that make up this part of the text
+#: if they are more: reading the text again costs more than counting more of it.
+FIRST_WORDS, FIRST_PART = 2, 2
 #: Bits in a table for each phrase, and the most bits: 64 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 29
 #: Bytes of text hashed together in a task.
@@ -256,10 +257,12 @@ def collocations(documents: DataFrame, phrases: int = PHRASES, min_count: int =
     totals = counted.where(F.col("phrase") == b"").select("lang", "n")
     words = counted.where(F.col("phrase") != b"")
     rising = Window.partitionBy("lang").orderBy("n")
-    shares = words.groupBy("lang", "n").agg((F.count(F.lit(1)) * F.col("n")).alias("words")).withColumn("words", F.sum("words").over(rising))
-    rare = shares.join(totals.withColumnRenamed("n", "total"), "lang").where(F.col("words") * FIRST_SHARE <= F.col("total"))
-    frontier = totals.join(rare.groupBy("lang").agg(F.max("n").alias("upto")), "lang", "left")
-    frontier = frontier.select("lang", F.coalesce("upto", F.lit(min_count)).cast("long").alias("upto")).checkpoint()
+    kinds = words.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("kinds"))
+    kinds = kinds.select("lang", "n", F.sum("kinds").over(rising).alias("kinds"), F.sum(F.col("kinds") * F.col("n")).over(rising).alias("uses"))
+    first = (F.col("kinds") <= FIRST_WORDS * phrases) | (F.col("uses") * FIRST_PART <= F.col("total"))
+    opened = kinds.join(totals.withColumnRenamed("n", "total"), "lang").groupBy("lang").agg(F.max(F.when(first, F.col("n"))).alias("upto"), F.max("n").alias("most"))
+    upto = F.when(F.col("upto") == F.col("most"), UNLIMITED).otherwise(F.coalesce("upto", F.lit(min_count)))
+    frontier = opened.select("lang", upto.cast("long").alias("upto")).checkpoint()
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     settled = None
