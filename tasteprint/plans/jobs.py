@@ -10,18 +10,22 @@ and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteprint.config import DEFAULT_AS_OF, MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF
-from tasteprint.operators import audience, blend, catalog, factor, interactions, quality, similarity, sketches
+from tasteprint import schemas
+from tasteprint.config import DEFAULT_AS_OF, MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF, OUTPUT_COLUMNS
+from tasteprint.operators import audience, blend, catalog, factor, interactions, quality, shelves, similarity, sketches
+from tasteprint.plans.backfill import backfill_topics
 from tasteprint.plans.daily import daily_topics_run as run_daily
 from tasteprint.plans.daily import publish_model, read_profiles, upsert_profiles
 from tasteprint.plans.models import ProfileJob, TablePaths
 from tasteprint.sources import history as hist
 from tasteprint.sources.sinks import append_topics as sink_append
-from tasteprint.sources.sinks import read_published
+from tasteprint.sources.documents import refresh_topics
+from tasteprint.sources.sinks import PUBLISHED, read_if_written, read_published, replace_table
 from tasteprint.sources.topics import named_weights
 from tasteprint.session import work_folder
 
@@ -234,6 +238,52 @@ def serving_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return blend.serving_profiles(job.interactions, job.recency_picks, job.tfidf_picks, job.cfg)
 
 
+def topic_shelves(spark: SparkSession, folder: str) -> DataFrame:
+    job = profile_job(spark, folder)
+    return shelves.topic_shelves(job.tfidf_picks, job.interactions, job.item_topics)
+
+
+def topics_backfill(
+    spark: SparkSession, folder: str, first_day: str = "2026-12-24", last_day: str = "2026-12-30"
+) -> DataFrame:
+    """Publish a range of past days, with a report beside them, and read the days back."""
+    root = work_folder(spark, "backfill")
+    job = ProfileJob(spark, TablePaths.in_folder(folder), last_day)
+    replace_table(backfill_topics(job, read_idf(spark, folder), f"{root}/topics", first_day, last_day), f"{root}/report")
+    published = read_if_written(spark, f"{root}/topics", PUBLISHED)
+    if published is None:
+        published = spark.createDataFrame([], PUBLISHED)
+    return published.select("day", *OUTPUT_COLUMNS)
+
+
+def _topic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.TOPIC_DOCUMENTS).parquet(f"{folder.rstrip('/')}/topic_documents.parquet")
+
+
+def topic_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the topic dimension refreshed from the document export, and unusable documents to a table of their own."""
+    root = work_folder(spark, "topic-refresh")
+    return refresh_topics(read_topics(spark, folder), _topic_documents(spark, folder), f"{root}/topics", f"{root}/quarantine")
+
+
+def topic_export_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Picks that appear or go when the TF-IDF model takes its topics from the document export."""
+    job = profile_job(spark, folder)
+    paths = replace(job.paths, topics=f"{folder.rstrip('/')}/topic_documents.parquet", topics_format="documents")
+    new = ProfileJob(spark, paths, job.as_of)
+    new.__dict__["interactions"] = job.interactions
+    return _changed_picks(new.tfidf_picks, job.tfidf_picks)
+
+
+def _changed_picks(new: DataFrame, old: DataFrame) -> DataFrame:
+    """``(user_id, slot, tag_name, change)``: picks that only one side has."""
+    key = ["user_id", "slot", "tag_name"]
+    a, b = new.select(*key), old.select(*key)
+    return a.join(b, key, "left_anti").withColumn("change", F.lit("added")).unionByName(
+        b.join(a, key, "left_anti").withColumn("change", F.lit("removed"))
+    )
+
+
 def flatten_topic_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The packed Recency profiles as one row for each entry."""
     return blend.flatten_topic_lists(blend.pack_topics(profile_job(spark, folder).recency_picks))
@@ -249,12 +299,7 @@ def daily_topics_run(spark: SparkSession, folder: str) -> DataFrame:
 def topic_churn_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     today = profile_job(spark, folder)
     yesterday = profile_job(spark, folder, today.as_of - dt.timedelta(days=1))
-    key = ["user_id", "slot", "tag_name"]
-    a = today.tfidf_picks.select(*key)
-    b = yesterday.tfidf_picks.select(*key)
-    return a.join(b, key, "left_anti").withColumn("change", F.lit("added")).unionByName(
-        b.join(a, key, "left_anti").withColumn("change", F.lit("removed"))
-    )
+    return _changed_picks(today.tfidf_picks, yesterday.tfidf_picks)
 
 
 def weekly_topic_shift(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -28,10 +28,12 @@ from tasteprint.config import (
     ProfileConfig,
 )
 from tasteprint.operators import blend, factor, interactions, tfidf
-from tasteprint.operators.catalog import Bridge, fit_idf, tag_weights
+from tasteprint import schemas
+from tasteprint.operators.catalog import Bridge, fit_idf, tag_vocabulary_index, tag_weights
 from tasteprint.sources.catalog import read_catalog
 from tasteprint.sources.history import as_date, read_history_window
-from tasteprint.sources.topics import read_idf, read_topics
+from tasteprint.sources.documents import latest_topics
+from tasteprint.sources.topics import read_idf, read_positional_idf, read_topics
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class TablePaths:
     tv: str
     topics: str
     idf: str | None = None
+    #: ``table`` for topic rows, ``documents`` for the topic database's JSON export, or any Spark data source.
+    topics_format: str = "table"
+    topics_options: dict[str, str] = field(default_factory=dict)
+    #: ``table`` for ``(tag, idf)`` rows, ``vector`` for a NumPy file with one weight for each published tag.
+    idf_format: str = "table"
 
     @classmethod
     def in_folder(cls, folder: str) -> TablePaths:
@@ -72,6 +79,9 @@ class ProfileJob:
         "item_topics",
     )
 
+    #: Tables made from the catalog and the topics alone, the same for every day.
+    OF_CATALOG = ("catalog", "topics", "bridge", "item_tag_weights", "item_person_weights", "qualifying_items", "item_topics")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -116,11 +126,17 @@ class ProfileJob:
 
     @cached_property
     def topics(self) -> DataFrame:
-        return read_topics(self.spark, self.paths.topics)
+        paths = self.paths
+        if paths.topics_format == "documents":
+            return latest_topics(self.spark.read.schema(schemas.TOPIC_DOCUMENTS).parquet(paths.topics))
+        source = "parquet" if paths.topics_format == "table" else paths.topics_format
+        return read_topics(self.spark, paths.topics, source, paths.topics_options)
 
     @cached_property
     def idf(self) -> DataFrame:
         """The day's weights; learnt from the catalog when no table is given."""
+        if self.paths.idf and self.paths.idf_format == "vector":
+            return read_positional_idf(self.spark, self.paths.idf, tag_vocabulary_index(self.bridge.tags))
         if self.paths.idf:
             return read_idf(self.spark, self.paths.idf)
         return fit_idf(self.catalog, self.cfg.relevant_levels).select("tag", "idf")
@@ -163,9 +179,19 @@ class ProfileJob:
         """Distinct pairs of the long window with ``last_day``, shared by every model."""
         return self._keep(interactions.interaction_days(self.history))
 
-    def release(self) -> None:
+    def for_day(self, as_of: str | dt.date, **tables: DataFrame) -> ProfileJob:
+        """The same job for another day, sharing this one's catalog tables; ``tables`` replace its others by name."""
+        other = ProfileJob(self.spark, self.paths, as_of, self.cfg, self.als_cfg, self.persist)
+        other.__dict__.update({name: getattr(self, name) for name in self.OF_CATALOG} | tables)
+        return other
+
+    def release_day(self) -> None:
+        """Drop the persisted tables that only serve this job's day."""
+        self.release(tuple(name for name in self.KEPT if name not in self.OF_CATALOG))
+
+    def release(self, names: tuple[str, ...] = KEPT) -> None:
         """Drop every table this job persisted."""
-        for name in self.KEPT:
+        for name in names:
             df = self.__dict__.get(name)
             if df is not None:
                 df.unpersist()

@@ -486,7 +486,42 @@ LEFT JOIN (SELECT tag, ln((SELECT count(DISTINCT item_id) FROM cat) / count(DIST
            FROM rel WHERE tag IS NOT NULL GROUP BY tag) l ON l.tag = t.name"""
 )
 
+TOPIC_SHELVES_SQL = _with(
+    """
+SELECT p.user_id, p.slot, CAST(p.rank AS INTEGER) AS rank, p.tag_name,
+       coalesce((list(c.item_id ORDER BY c.place) FILTER (WHERE c.place <= 10)), []) AS items
+FROM tpicks p LEFT JOIN candidates c USING (user_id, slot, tag_name)
+GROUP BY ALL""",
+    "audience AS (SELECT item_id, count(*) AS viewers FROM inter GROUP BY 1)",
+    """
+candidates AS (
+  SELECT p.user_id, p.slot, p.tag_name, t.item_id,
+         row_number() OVER (PARTITION BY p.user_id, p.slot, p.tag_name
+                            ORDER BY coalesce(a.viewers, 0) DESC, t.item_id) AS place
+  FROM tpicks p JOIN itopics t ON t.kind = p.slot AND t.name = p.tag_name
+  LEFT JOIN audience a ON a.item_id = t.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = p.user_id AND i.item_id = t.item_id))""",
+)
+
+
+def _published_on(day: str, suffix: str) -> tuple[str, str]:
+    """CTEs of one past day with that day's weights, and its rows of both models."""
+    vector = f"(SELECT tag, idf FROM ({READ_IDF_SQL}) WHERE day = DATE '{day}')"
+    rows = " UNION ALL ".join(
+        f"({_enriched(picks + suffix, model)})" for picks, model in (("tpicks", "TF-IDF"), ("rpicks", "Recency TF-IDF"))
+    )
+    known = f"EXISTS (SELECT 1 FROM idf_vectors WHERE day = DATE '{day}' AND weights IS NOT NULL)"
+    return _base(day, suffix).replace("LEFT JOIN idf_weights i", f"LEFT JOIN {vector} i"), (
+        f"SELECT DATE '{day}' AS day, * FROM ({rows}) WHERE {known}"
+    )
+
+
+_PAST_DAYS = [_published_on(f"2026-12-{day}", f"_{day}") for day in range(24, 31)]
+TOPICS_BACKFILL_SQL = f"WITH {', '.join(ctes for ctes, _ in _PAST_DAYS)} " + " UNION ALL ".join(rows for _, rows in _PAST_DAYS)
+
 ORACLES: dict[str, str] = {
+    "topic_shelves": TOPIC_SHELVES_SQL,
+    "topics_backfill": TOPICS_BACKFILL_SQL,
     "read_history_window": READ_HISTORY_WINDOW_SQL,
     "read_catalog": READ_CATALOG_SQL,
     "read_topics": READ_TOPICS_SQL,

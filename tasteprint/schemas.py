@@ -83,3 +83,6 @@ OUTPUT = T.StructType(
         T.StructField("version", T.StringType()),
     ]
 )
+
+#: Documents of the topic database as JSON texts, with their place in the export.
+TOPIC_DOCUMENTS = T.StructType([T.StructField("line", T.LongType()), T.StructField("document", T.StringType())])

@@ -80,3 +80,9 @@ def read_published(
     if model is not None:
         df = df.where(F.col("model") == model)
     return df.select(*OUTPUT_COLUMNS)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table at ``path``, which ``rows`` must not read; returns it as written."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("watch_history", "movie_catalog", "tv_catalog", "topics", "idf_weights", "idf_vectors")
+TABLES = ("watch_history", "movie_catalog", "tv_catalog", "topics", "idf_weights", "idf_vectors", "topic_documents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
