@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +34,14 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--movies")
     p.add_argument("--tv")
     p.add_argument("--topics")
+    p.add_argument(
+        "--topics-format",
+        default="table",
+        help="'table' (default), 'documents' for the topic database's JSON export, or a Spark data source",
+    )
+    p.add_argument("--topics-option", action="append", default=[], metavar="KEY=VALUE", help="option of that data source")
     p.add_argument("--idf", help="day's IDF weights; learnt from the catalog when omitted")
+    p.add_argument("--idf-format", default="table", choices=["table", "vector"], help="'vector': a NumPy file, one weight a tag")
     p.add_argument("--models", default="tfidf,recency,als", help="comma-separated subset of tfidf,recency,als")
     args = p.parse_args(argv)
     if not args.tables and not all([args.history, args.movies, args.tv, args.topics]):
@@ -45,10 +53,15 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def paths_of(args: argparse.Namespace) -> TablePaths:
+    forms = {
+        "topics_format": args.topics_format,
+        "topics_options": dict(option.split("=", 1) for option in args.topics_option),
+        "idf_format": args.idf_format,
+    }
     if args.tables:
         paths = TablePaths.in_folder(args.tables)
-        return TablePaths(paths.history, paths.movies, paths.tv, paths.topics, args.idf or paths.idf)
-    return TablePaths(args.history, args.movies, args.tv, args.topics, args.idf)
+        return replace(paths, topics=args.topics or paths.topics, idf=args.idf or paths.idf, **forms)
+    return TablePaths(args.history, args.movies, args.tv, args.topics, args.idf, **forms)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

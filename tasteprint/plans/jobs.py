@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteprint import schemas
 from tasteprint.config import DEFAULT_AS_OF, MODEL_ALS, MODEL_RECENCY, MODEL_TFIDF, OUTPUT_COLUMNS
-from tasteprint.operators import audience, blend, catalog, factor, interactions, quality, shelves, similarity, sketches
+from tasteprint.operators import audience, blend, catalog, factor, interactions, quality, segments, shelves, similarity, sketches
 from tasteprint.plans.backfill import backfill_topics
 from tasteprint.plans.daily import daily_topics_run as run_daily
 from tasteprint.plans.daily import publish_model, read_profiles, upsert_profiles
 from tasteprint.plans.models import ProfileJob, TablePaths
+from tasteprint.plans.sliding import advance_window, start_window
 from tasteprint.sources import history as hist
 from tasteprint.sources.sinks import append_topics as sink_append
 from tasteprint.sources.documents import refresh_topics
@@ -504,6 +506,24 @@ def user_tag_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.user_tag_vectors(profile_job(spark, folder).scores_long)
 
 
+def audience_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment the viewers by their tag vectors; a table beside the result describes each segment."""
+    vectors = user_tag_vectors(spark, folder)
+    root = work_folder(spark, "segments")
+    found = replace_table(segments.segment_viewers(vectors), f"{root}/viewers")
+    replace_table(segments.describe_segments(found, vectors), f"{root}/segments")
+    return found
+
+
+def sliding_interactions(spark: SparkSession, folder: str, moves: int = 5) -> DataFrame:
+    """Build the window's table of some days ago, move it on to the default day, and list all changes."""
+    root = work_folder(spark, "sliding")
+    history, last = _all_history(spark, folder), hist.as_date(DEFAULT_AS_OF)
+    start_window(history, root, last - dt.timedelta(days=moves))
+    changes = [advance_window(history, root, last - dt.timedelta(days=n)) for n in reversed(range(moves))]
+    return reduce(DataFrame.unionByName, changes)
+
+
 # ---------------------------------------------------------------- approximate
 def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
     job = profile_job(spark, folder)

@@ -519,7 +519,28 @@ def _published_on(day: str, suffix: str) -> tuple[str, str]:
 _PAST_DAYS = [_published_on(f"2026-12-{day}", f"_{day}") for day in range(24, 31)]
 TOPICS_BACKFILL_SQL = f"WITH {', '.join(ctes for ctes, _ in _PAST_DAYS)} " + " UNION ALL ".join(rows for _, rows in _PAST_DAYS)
 
+_WATCHED_ON = """
+  SELECT d.run_day, v.user_id, v.item_id, count(DISTINCT v.day) AS n_days, max(v.day) AS last_day
+  FROM days d JOIN all_views v ON v.day BETWEEN d.run_day - INTERVAL 89 DAY AND d.run_day GROUP BY 1, 2, 3"""
+SLIDING_INTERACTIONS_SQL = f"""
+WITH all_views AS (
+  SELECT * FROM (SELECT user_id, day, unnest(item_ids) AS item_id FROM watch_history WHERE user_id IS NOT NULL)
+  WHERE item_id IS NOT NULL),
+days AS (SELECT CAST(unnest(range(DATE '2026-12-26', DATE '2027-01-01', INTERVAL 1 DAY)) AS DATE) AS run_day),
+tables AS ({_WATCHED_ON}),
+moves AS (
+  SELECT run_day, user_id, item_id, n_days, last_day, 1 AS now FROM tables
+  UNION ALL
+  SELECT CAST(run_day + INTERVAL 1 DAY AS DATE), user_id, item_id, n_days, last_day, 0 FROM tables)
+SELECT run_day, user_id, item_id, coalesce(max(n_days) FILTER (WHERE now = 1), 0) AS n_days,
+       max(last_day) FILTER (WHERE now = 1) AS last_day
+FROM moves WHERE run_day BETWEEN DATE '2026-12-27' AND DATE '2026-12-31'
+GROUP BY 1, 2, 3
+HAVING count(*) = 1 OR min(n_days) <> max(n_days) OR min(last_day) <> max(last_day)
+"""
+
 ORACLES: dict[str, str] = {
+    "sliding_interactions": SLIDING_INTERACTIONS_SQL,
     "topic_shelves": TOPIC_SHELVES_SQL,
     "topics_backfill": TOPICS_BACKFILL_SQL,
     "read_history_window": READ_HISTORY_WINDOW_SQL,
