@@ -35,10 +35,12 @@ TELLING = {
 }
 
 
-#: What is assigned to a credential word: all between quotes, or up to white space.
+_END = r"\n\r\u0085\u2028\u2029"
+#: What is assigned to a credential word: all between quotes on one line, or up to white space.  Quoted text is taken whole,
+#: without steps to go back to, so its length doesn't matter.
 ASSIGNED = (
     rf"(?i)((?<![a-z])(?:{TELLING['credential'].replace('(', '(?:')}|key)[\w.\-]*[\"']?\s*(?::=|=>|[=:])\s*(?:(?:bearer|basic)\s+)?)"
-    r"(?:([\"'])((?:(?!\2).)+)\2|([^\s\"'][^\s\"',;]*))"
+    rf"(?:(\")([^\"{_END}]++)\"|(')([^'{_END}]++)'|([^\s\"'][^\s\"',;]*+))"
 )
 #: Noncharacters put around assigned values while a text is cut into words.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
@@ -46,7 +48,7 @@ OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``(doc_id, path, word, before, value, after)``: every finding, with its place among the text's words."""
-    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, ""), ASSIGNED, f"$1$2{OPEN}$3$4{CLOSE}$2")
+    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, ""), ASSIGNED, f"$1$2$4{OPEN}$3$5$6{CLOSE}$2$4")
     words = documents.select("doc_id", F.col(path).cast("string").alias("path"), F.split(marked, r"\s+", -1).alias("words"))
     hits = F.filter(
         F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_CHARS) | w.contains(OPEN), F.struct(i.alias("at"), w.alias("w")))),

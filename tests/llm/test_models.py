@@ -125,3 +125,11 @@ def test_assigned_values_of_any_form_are_candidates(spark):
     assert [(r.word, r.value) for r in found] == [(1, "hunter2"), (4, "two words!"), (9, "abcdefghijklmnopqrst"), (10, "p$ss!w0rd")]
     assert found[1].before == "password=hunter2 and SECRET: '"
     assert found[1].after == "then api_key ="
+
+
+def test_very_long_quoted_values(spark):
+    # Made up: characters of one and two code units in turn.
+    long = "a😀" * 60_000
+    rows = [(1, f"password = '{long}' end", "a"), (2, f'secret: "{long}', "a"), (3, "token=" + "é" * 100_000, "a"), (4, "key = 'it\"s' x", "a")]
+    found = secrets.find_candidates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [(r.doc_id, r.value) for r in found] == [(1, long), (3, "é" * 100_000), (4, 'it"s')]
