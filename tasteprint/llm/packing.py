@@ -32,6 +32,8 @@ POOL_TOKENS = 1 << 21
 MEMO = 1 << 18
 #: Cost of a token, and of a pair of tokens in one piece: they are equal at 6 x 1024 tokens.
 TOKEN_COST, PAIR_COST = 6 * 1024, 1
+#: A token that the vocabulary adds to its merges: it has one id wherever it stands in a text.
+SEPARATOR, SEPARATOR_ID = "<|endoftext|>", 50256
 #: How the vocabulary splits text into pieces; merges never cross them.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A piece always begins at a space that something other than white space follows.
@@ -53,14 +55,18 @@ class Encoder:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The text's ids, then the end id; a null text has only that."""
-        first, *words = WORD_START.split(text or "")
+        ids = SEPARATOR_ID.to_bytes(4, "little").join(map(self._plain, (text or "").split(SEPARATOR)))
+        return np.frombuffer(ids + END_ID.to_bytes(4, "little"), dtype="<u4")
+
+    def _plain(self, text: str) -> bytes:
+        """The ids of text without separators."""
+        first, *words = WORD_START.split(text)
         if len(self.known) > MEMO:
             self.known.clear()
         if new := [*{w for w in words if w not in self.known}]:
             self._learn(new)
         head = array("I", self.bpe.encode_ordinary(first)).tobytes()
-        ids = b"".join([head, *map(self.known.__getitem__, words), END_ID.to_bytes(4, "little")])
-        return np.frombuffer(ids, dtype="<u4")
+        return b"".join([head, *map(self.known.__getitem__, words)])
 
     def _learn(self, words: list[str]) -> None:
         """Encode words in one call and tell their ids apart by the bytes they stand for."""

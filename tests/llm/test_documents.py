@@ -152,9 +152,8 @@ def test_packing_keeps_every_token_once(spark, documents, empty):
     import os
 
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = [(20, "a  b   c \n \n d"), (21, "<|endoftext|> it's ½ 🎉"), (22, made_up(9, 3000))]
+    odd = [(20, "a  b   c \n \n d"), (21, "<|endoftext|> it's ½ 🎉"), (23, "one <|endoftext|><|endoftext|>two  <|endoftext|>\n"), (22, made_up(9, 3000))]
     documents = documents.where("doc_id > 2 AND doc_id <> 11").unionByName(spark.createDataFrame([(*r, "x") for r in odd], SCHEMA))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(documents, packing.default_vocabulary(), pool_tokens=5000).collect()
     for doc_id, text, _ in documents.collect():
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
