@@ -13,6 +13,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tasteprint import schemas
+from tasteprint.config import ProfileConfig
+from tasteprint.operators.factor import rollup_picks
 from tasteprint.operators.quality import hash_id_collisions
 from tasteprint.operators.sketches import heavy_hitter_items
 from tasteprint.plans.evaluation import first_watched
@@ -252,3 +254,17 @@ def test_profiles_are_merged_by_user_and_model(spark):
         ("Other", "a"): (["war"], [2.0], DAY),
         ("Other", "b"): (["sea"], [1.0], DAY),
     }
+
+
+def test_a_profile_is_capped_at_the_best_of_all_its_topics(spark):
+    rows = [("u", "tag", f"t{n}", float(20 - n)) for n in range(9)] + [("u", "person", "p1", 17.5), ("u", "person", "p2", 3.0), ("v", "tag", "t1", 1.0)]
+    scores = spark.createDataFrame(rows, "user_id string, kind string, name string, score double")
+    picks = rollup_picks(scores, ProfileConfig(max_picks=5)).collect()
+    assert {(r.user_id, r.slot, r.rank, r.tag_name) for r in picks} == {
+        ("u", "tag", 1, "t0"),
+        ("u", "tag", 2, "t1"),
+        ("u", "tag", 3, "t2"),
+        ("u", "person", 1, "p1"),
+        ("u", "tag", 4, "t3"),
+        ("v", "tag", 1, "t1"),
+    }
