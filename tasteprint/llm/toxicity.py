@@ -2,15 +2,21 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors over all their
 terms: words and the first few bytes of words (so that inflected forms of a
-term still meet).  Every labelled example, toxic or clean, can be a neighbour.
-Terms that many examples hold are multiplied as one dense matrix; the others lie
-in an inverted index.  The nearest examples vote by similarity.
+term still meet).  Every labelled example, toxic or clean, can be a
+neighbour.
+
+The examples lie in a block-max inverted index.  Alike examples stand together
+in blocks, and each common term keeps its highest weight in every block.  With
+the few postings of rarer terms these bound the cosines within a block; blocks
+whose bound is below the kth cosine found so far are skipped, which loses no
+neighbour.
+
+The nearest examples vote by similarity.  What a vote is worth is learnt by
+letting the examples vote on each other, so that a score is a probability.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,160 +27,162 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteprint.llm.text import plain_words
+from tasteprint.llm.substrings import Rolling
+from tasteprint.llm.text import PLAIN, utf8
 from tasteprint.session import checkpoint_root
 
 #: Lengths in bytes of the word beginnings that are terms beside the whole word.
 STEMS = (4, 5, 6, 8)
-#: The classifier is fitted on this many labelled texts at most, taken by a hash of the text.
-MAX_EXAMPLES = 20_000
-NEIGHBOURS = 15
-#: Share of the examples from which on a term that they hold is in the dense matrix.
-DENSE_FROM = 0.1
-#: Texts compared at a time.
-TOGETHER = 64
-#: Votes that the base rate counts for; the nearest example has one.
-PRIOR_VOTES = 0.25
+#: The classifier is fitted on this many labelled texts at most, taken by a hash of the id,
+MAX_EXAMPLES = 6_000
+#: and on this many characters of text, taken by a hash of the text.
+MAX_CHARACTERS = 50_000_000
+NEIGHBOURS = 100
+#: The nearest of them that are named as evidence.
+EVIDENCE = 5
+#: Examples in a block, and blocks that are searched before any is skipped.
+BLOCK = 32
+FIRST_BLOCKS = 2
+#: Terms that are held as dense blocks; the others have few postings and are added up in full.
+COMMON = 1024
+#: Texts that are compared with a block at a time.
+TOGETHER = 32
+#: Examples that the others are grouped around.
+PIVOTS = 64
+#: Texts, and characters but for the last text, that are read at a time.
+BATCH, BATCH_CHARACTERS = 256, 1 << 20
 REJECT_FROM = 0.7
 #: Cosine, short of 1 by rounding, from which on two texts have the same words.
 SAME = 1 - 1e-5
-#: Words whose terms a task remembers.
-MEMO = 1 << 16
 
+_WORD, _STEM = Rolling(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+
+def term_counts(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's terms, as sorted 64-bit hashes, and how often it has them."""
+    plain = [utf8(t).translate(PLAIN) for t in texts]
+    data = np.frombuffer(b" " + b" ".join(plain) + b" ", dtype=np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, stops = edges[::2], edges[1::2]
+    values = data.astype(np.uint64) + np.uint64(1)
+    words = _WORD(values, starts, stops)
+    parts = [(words, starts)]
+    for n in STEMS:
+        held = starts[stops - starts >= n]
+        parts.append((_WORD(values, held, held + n) * _STEM, held))
+    ends = np.cumsum([len(t) + 1 for t in plain]) + 1
+    bounds = [np.concatenate([[0], np.searchsorted(at, ends)]) for _, at in parts]
+    return [
+        np.unique(np.concatenate([terms[b[i] : b[i + 1]] for (terms, _), b in zip(parts, bounds, strict=True)]), return_counts=True)
+        for i in range(len(texts))
+    ]
+
+
+def _portions(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in turn, in lists whose size does not grow with the longest texts."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "")
+        if len(some) == BATCH or size >= BATCH_CHARACTERS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def unit(times: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of terms that occur so many times, of length 1 together."""
+    weight = (1 + np.log(times)) * idf
+    length = np.sqrt((weight**2).sum())
+    return weight / length if length else weight
 
-def stems(word: bytes) -> list[bytes]:
-    """The word, marked as whole, and its beginnings."""
-    return [word + b"$", *(word[:n] for n in STEMS if len(word) >= n)]
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 @dataclass
-class ToxicityModel:
-    """Labelled examples as unit TF-IDF vectors."""
+class ExampleIndex:
+    """Unit vectors by term, the ``COMMON`` most frequent terms also as dense blocks of examples."""
 
-    #: All terms, separated by spaces: far smaller to hold and send than a dictionary.
-    listed: bytes
-    idf: np.ndarray
-    #: Row of each term in ``dense``, or -1.
-    row: np.ndarray
     #: The postings of term t are those from ``first[t]`` to ``first[t + 1]``.
     first: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    #: Labels by example.
-    toxic: np.ndarray
+    n_blocks: int
 
-    def __post_init__(self) -> None:
-        #: The terms of words met before, as 32-bit numbers; terms that no example holds are numbered on.
-        self.known: dict[bytes, bytes] = {}
-        self.others: dict[bytes, int] = {}
-        #: Share of toxic labels.
-        self.base = float(self.toxic.mean()) if len(self.toxic) else 0.5
-        #: Weight of a term that no example holds.
-        self.unseen = 1 + np.log(1 + len(self.toxic))
+    @classmethod
+    def build(cls, term: np.ndarray, example: np.ndarray, weight: np.ndarray, n_terms: int, n_examples: int) -> ExampleIndex:
+        """From the weight of each term in each example."""
+        order = np.lexsort((example, term))
+        first = np.searchsorted(term[order], np.arange(n_terms + 1)).astype(np.int32)
+        example = example[order].astype(np.min_scalar_type(n_examples))
+        return cls(first, example, weight[order].astype(np.float32), -(-n_examples // BLOCK))
 
     @cached_property
-    def terms(self) -> dict[bytes, int]:
-        """The number of each term, made where texts are scored."""
-        return {t: i for i, t in enumerate(self.listed.split())}
+    def column(self) -> np.ndarray:
+        """The place of each common term in a block, -1 for the others."""
+        held = np.diff(self.first)
+        common = np.argsort(-held, kind="stable")[:COMMON]
+        column = np.full(len(held), -1)
+        column[common] = np.arange(len(common))
+        return column
 
     @cached_property
-    def dense(self) -> np.ndarray:
-        """Weights of the common terms, by term and example."""
-        common = np.flatnonzero(self.row >= 0)
-        dense = np.zeros((len(common), len(self.toxic)), dtype=np.float32)
-        for row, term in enumerate(common):
+    def blocks(self) -> np.ndarray:
+        """Weights of common terms by block, example and term; made where texts are scored."""
+        common = np.flatnonzero(self.column >= 0)
+        blocks = np.zeros((self.n_blocks * BLOCK, len(common)), dtype=np.float32)
+        for term in common:
             own = slice(self.first[term], self.first[term + 1])
-            dense[row, self.example[own]] = self.weight[own]
-        return dense
+            blocks[self.example[own], self.column[term]] = self.weight[own]
+        return blocks.reshape(self.n_blocks, BLOCK, len(common))
 
-    @classmethod
-    def from_counts(cls, terms: list[bytes], idf: np.ndarray, examples: Iterable[tuple[dict[int, int], int]]) -> ToxicityModel:
-        """From each example's term counts and label."""
-        pairs = ((np.fromiter(c, np.int32, len(c)), np.fromiter(c.values(), np.int32, len(c)), label) for c, label in examples)
-        return cls.from_arrays(b" ".join(terms), idf, pairs)
-
-    @classmethod
-    def from_arrays(cls, listed: bytes, idf: np.ndarray, examples: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> ToxicityModel:
-        """From each example's terms, how often it has them, and its label."""
-        ats, weighed, labels = [np.empty(0, np.int32)], [np.empty(0, np.float32)], []
-        for at, times, label in examples:
-            ats.append(at)
-            weighed.append(unit(times, idf[at]).astype(np.float32))
-            labels.append(label)
-        example = np.repeat(np.arange(len(labels), dtype=np.min_scalar_type(len(labels))), [len(at) for at in ats[1:]])
-        at, weight = np.concatenate(ats), np.concatenate(weighed)
-        del ats, weighed
-        held = np.bincount(at, minlength=len(idf))
-        common = held > DENSE_FROM * len(labels)
-        row = np.where(common, np.cumsum(common) - 1, -1)
-        order = np.argsort(at, kind="stable")
-        first = np.concatenate([[0], np.cumsum(held)])
-        return cls(listed, idf, row, first, example[order], weight[order], np.array(labels, dtype=float))
-
-    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The text's terms and how often each occurs; those from ``len(self.idf)`` on are in no example."""
-        if len(self.known) > MEMO:
-            self.known.clear()
-            self.others.clear()
-        words = Counter(plain_words(text))
-        for word in words.keys() - self.known.keys():
-            own = stems(word)
-            numbers = [self.terms.get(s, -1) for s in own]
-            if -1 in numbers:
-                start = len(self.idf)
-                numbers = [self.others.setdefault(s, start + len(self.others)) if n < 0 else n for s, n in zip(own, numbers, strict=True)]
-            self.known[word] = array("i", numbers).tobytes()
-        found = [*map(self.known.__getitem__, words)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        at, place = np.unique(np.frombuffer(b"".join(found), np.int32), return_inverse=True)
-        return at, np.bincount(place, np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes), len(at)).astype(np.int32)
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The text's terms that examples hold, and their weights in its unit vector over all its terms."""
-        at, times = self.counts(text)
-        held = int(np.searchsorted(at, len(self.idf)))
-        idf = np.concatenate([self.idf[at[:held]], np.full(len(at) - held, self.unseen)])
-        return at[:held], unit(times, idf)[:held]
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each vector with each example."""
-        common = np.zeros((len(vectors), len(self.dense)), dtype=np.float32)
-        for i, (at, weight) in enumerate(vectors):
-            row = self.row[at]
-            common[i, row[row >= 0]] = weight[row >= 0]
-        cosines = common @ self.dense
+    @cached_property
+    def highest(self) -> np.ndarray:
+        """The highest weight of each common term in each block."""
+        return self.blocks.max(axis=1, initial=0)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the k examples of highest cosine above 0 (ties: the earlier), and their cosines."""
+        if not self.n_blocks:
+            return [(np.empty(0, int), np.empty(0))] * len(vectors)
+        common = np.zeros((len(vectors), self.blocks.shape[2]), dtype=np.float32)
+        cosines = np.zeros((len(vectors), self.n_blocks, BLOCK), dtype=np.float32)
         for i, (at, weight) in enumerate(vectors):
-            at, weight = at[self.row[at] < 0], weight[self.row[at] < 0]
-            start, size = self.first[at], self.first[at + 1] - self.first[at]
-            postings = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-            there = np.repeat(weight, size) * self.weight[postings]
-            cosines[i] += np.bincount(self.example[postings], there, len(self.toxic)).astype(np.float32)
-        return cosines
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine above 0 (ties: the earlier), and their cosines."""
-        return highest(self.cosines([(at, weight)])[0], k)
-
-    def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
-        """Between 0 and 1 each, by the votes of the nearest examples."""
-        for some in batched(texts, TOGETHER):
-            for cosines in self.cosines([self.vector(t) for t in some]):
-                yield self.vote(*highest(cosines, NEIGHBOURS))
-
-    def vote(self, best: np.ndarray, near: np.ndarray) -> float:
-        """The share of votes for toxic, weighted by similarity to the nearest one's and drawn to the base rate.
-
-        The rarer label's votes count more, by the root of the ratio of both
-        labels: it is outnumbered around most texts, but must not win by chance.
-        A text with the words of an example takes its label.
-        """
-        if len(near) and near[0] > SAME:
-            return float(self.toxic[best[near > SAME]].mean())
-        votes = (near / near[:1]).astype(float) ** 2
-        toxic = float(votes @ self.toxic[best]) + PRIOR_VOTES * self.base
-        clean = float(votes.sum()) + PRIOR_VOTES - toxic
-        toxic, clean = toxic * (1 - self.base) ** 0.5, clean * self.base**0.5
-        return toxic / (toxic + clean) if toxic + clean > 0 else self.base
+            column = self.column[at]
+            rare = column < 0
+            common[i, column[~rare]] = weight[~rare]
+            at, weight = at[rare], weight[rare]
+            size = self.first[at + 1] - self.first[at]
+            own = _ranges(self.first[at], size)
+            products = np.repeat(weight, size) * self.weight[own]
+            cosines[i] = np.bincount(self.example[own], products, self.n_blocks * BLOCK).reshape(-1, BLOCK)
+        # Rounding must not hide an example that equals the kth.
+        bounds = (common @ self.highest.T + cosines.max(axis=2)) * (1 + 1e-5)
+        out: list = [None] * len(vectors)
+        # Texts that resemble the same examples need the same blocks.
+        for some in batched(np.argsort(bounds.argmax(axis=1), kind="stable"), TOGETHER):
+            some = np.array(some)
+            own, bound = cosines[some], bounds[some]
+            searched = np.zeros(self.n_blocks, dtype=bool)
+            searched[np.argsort(-bound, axis=1)[:, :FIRST_BLOCKS]] = True
+            self._add(own, common[some], searched)
+            # What is known of the other examples so far is at most their cosine, so the floor is never too high.
+            known = own.reshape(len(some), -1)
+            floor = np.partition(known, -k, axis=1)[:, -k] if known.shape[1] > k else np.zeros(len(some))
+            self._add(own, common[some], (bound >= floor[:, None]).any(axis=0) & ~searched)
+            for i, found in zip(some, known, strict=True):
+                out[i] = highest(found, k)
+        return out
+
+    def _add(self, cosines: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the common terms' part in the chosen blocks."""
+        blocks = self.blocks[chosen]
+        cosines[:, chosen] += (common @ blocks.reshape(-1, common.shape[1]).T).reshape(len(common), -1, BLOCK)
 
 
 def highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,84 +193,175 @@ def highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return best, cosines[best]
 
 
-def unit(times: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of terms that occur so many times, of length 1 together."""
-    weight = (1 + np.log(times)) * idf
-    return weight / np.sqrt((weight**2).sum()) if len(weight) else weight
+@dataclass
+class ToxicityModel:
+    """Labelled examples, and what their votes are worth."""
+
+    #: Sorted hashes of the terms that examples hold.
+    terms: np.ndarray
+    idf: np.ndarray
+    index: ExampleIndex
+    #: Labels and ids by example.
+    toxic: np.ndarray
+    ids: np.ndarray
+    #: Score of a vote v: the logistic function of ``worth[0] + worth[1] * v``.
+    worth: tuple[float, float] = (0.0, 0.0)
+
+    @classmethod
+    def fit(cls, counts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: np.ndarray) -> ToxicityModel:
+        """From each example's terms and how often it has them; votes are worth nothing yet."""
+        none = np.empty(0, np.uint64)
+        terms, at, held = np.unique(np.concatenate([none, *(t for t, _ in counts)]), return_inverse=True, return_counts=True)
+        idf = (1 + np.log((1 + len(counts)) / held)).astype(np.float32)
+        sizes = np.array([len(t) for t, _ in counts], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        weight = [unit(n, idf[at[end - len(n) : end]]) for (_, n), end in zip(counts, ends, strict=True)]
+        weight = np.concatenate([np.empty(0), *weight]).astype(np.float32)
+
+        pivots = np.unique(np.linspace(0, max(0, len(counts) - 1), PIVOTS).astype(int))[: len(counts)]
+        own = _ranges((ends - sizes)[pivots], sizes[pivots])
+        around = ExampleIndex.build(at[own], np.repeat(np.arange(len(pivots)), sizes[pivots]), weight[own], len(terms), len(pivots))
+        vectors = [(at[end - n : end], weight[end - n : end]) for n, end in zip(sizes, ends, strict=True)]
+        near = [found for some in batched(vectors, BATCH) for found in around.nearest([*some], 1)]
+        order = np.lexsort(([-c[0] if len(c) else 0 for _, c in near], [p[0] if len(p) else -1 for p, _ in near])).astype(int)
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        index = ExampleIndex.build(at, np.repeat(place, sizes), weight, len(terms), len(counts))
+        return cls(terms, idf, index, toxic[order].astype(float), ids[order])
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that examples hold, and their weights in the text's unit vector over all its terms."""
+        at = np.searchsorted(self.terms, terms)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == terms[known]
+        idf = np.full(len(terms), 1 + np.log(1 + len(self.toxic)))
+        idf[known] = self.idf[at[known]]
+        return at[known], unit(times, idf)[known]
+
+    def neighbours(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each text and their cosines."""
+        for some in _portions(texts):
+            yield from self.index.nearest([self.vector(*counts) for counts in term_counts(some)])
+
+    def vote(self, best: np.ndarray, near: np.ndarray) -> float:
+        """The toxic share of the neighbours' votes, weighted by similarity; without any the share of all labels."""
+        if not len(best):
+            return float(self.toxic.mean()) if len(self.toxic) else 0.0
+        return float(near @ self.toxic[best] / near.sum())
 
+    def vote_of_others(self, best: np.ndarray, near: np.ndarray) -> float:
+        """The vote without examples that have the same words."""
+        return self.vote(best[near < SAME], near[near < SAME])
 
-def weights(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of ``counts`` and their TF-IDF weights."""
-    at = np.fromiter(counts, dtype=np.int64, count=len(counts))
-    return at, unit(np.fromiter(counts.values(), dtype=float, count=len(counts)), idf[at])
+    def score(self, best: np.ndarray, near: np.ndarray) -> float:
+        """The probability, from 0 to 1, that the text is toxic; a text with the words of examples takes their label."""
+        if len(near) and near[0] > SAME:
+            return float(self.toxic[best[near > SAME]].mean())
+        return float(1 / (1 + np.exp(-self.worth[0] - self.worth[1] * self.vote(best, near))))
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
+        """The score of each text."""
+        return (self.score(*found) for found in self.neighbours(texts))
+
+
+def worth_of_votes(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of labels on votes by Newton's method; nothing to learn gives (0, 0)."""
+    if not len(votes):
+        return 0.0, 0.0
+    middle, spread = votes.mean(), votes.std() or 1.0
+    x = np.stack([np.ones(len(votes)), (votes - middle) / spread], axis=1)
+    # Targets short of 0 and 1 keep the curve finite where votes separate the labels.
+    yes = toxic.sum()
+    target = np.where(toxic > 0, (yes + 1) / (yes + 2), 1 / (len(votes) - yes + 2))
+    worth = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(x @ worth).clip(-30, 30)))
+        slope = x.T @ (target - p) - 1e-3 * worth
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope)
+        worth = worth + step / max(1.0, float(np.abs(step).max()))
+    return float(worth[0] - worth[1] * middle / spread), float(worth[1] / spread)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Fit on the texts of ``documents`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
     More than ``max_examples`` labels are thinned by a hash of ``doc_id``.  An id
-    labelled twice counts as toxic if either label says so.  Without labels every
-    text scores 0.5.
+    or text labelled twice counts as toxic if either label says so.  Without
+    labels every text scores 0.5.
     """
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    checkpoint_root(spark)
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_examples / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labels.where(_share(F.col("doc_id"), max_examples, labels.count()))
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     # Copies of a text would outvote its other neighbours.
-    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
+    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("id")).checkpoint()
+    examples = examples.where(_share(F.col("text"), MAX_CHARACTERS, examples.agg(F.sum(F.length("text"))).first()[0] or 0))
 
-    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                held.update({s for word in set(plain_words(text)) for s in stems(word)})
-        yield pd.DataFrame({"term": [*held], "n": [*held.values()]})
+    @F.pandas_udf("struct<terms: binary, times: binary>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        found = (counts for some in _portions(texts) for counts in term_counts(some))
+        rows = [(t.tobytes(), n.astype(np.int32).tobytes()) for t, n in found]
+        return pd.DataFrame(rows, columns=["terms", "times"])
 
-    found = examples.mapInPandas(seen, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    listed = b" ".join(found["term"].to_pylist())
-    idf = 1 + np.log((1 + examples.count()) / (1 + found["n"].to_numpy()))
-    empty = documents.sparkSession.sparkContext.broadcast(ToxicityModel.from_arrays(listed, idf, []))
+    rows = examples.select(counted("text").alias("c"), "toxic", "id").select("c.*", "toxic", "id").toPandas()
+    counts = [(np.frombuffer(t, np.uint64), np.frombuffer(n, np.int32)) for t, n in zip(rows["terms"], rows["times"], strict=True)]
+    model = ToxicityModel.fit(counts, rows["toxic"].to_numpy(dtype=float), rows["id"].to_numpy())
+    shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<at: binary, times: binary>")
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([[x.tobytes() for x in empty.value.counts(t)] for t in texts], columns=["at", "times"])
+    @F.pandas_udf("double")
+    def voted(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.vote_of_others(*found) for found in shared.value.neighbours(texts)], dtype="float64")
 
-    rows = examples.select(counted("text").alias("c"), "toxic").select("c.*", "toxic").toArrow()
-    pairs = ((np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(n.as_buffer(), np.int32), y.as_py()) for a, n, y in zip(*rows.columns, strict=True))
-    model = ToxicityModel.from_arrays(listed, idf, pairs)
-    empty.destroy()
+    votes = examples.select(voted("text").alias("vote"), "toxic").toPandas()
+    shared.destroy()
+    model.worth = worth_of_votes(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
     return model
 
 
-def toxicity_score(model: ToxicityModel, documents: DataFrame) -> Column:
-    """A column expression scoring ``text`` from 0 to 1; null and empty texts get the base rate."""
+def _share(key: Column, wanted: int, there: int) -> Column:
+    """Whether a key is among the ``wanted`` of ``there``, about, that a hash chooses."""
+    return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < min(1.0, wanted / max(1, there)) * 1_000_000
+
+
+def toxicity(model: ToxicityModel, documents: DataFrame) -> Column:
+    """A column ``(score, nearest, similarity)`` for ``text``.
+
+    ``score`` goes from 0 to 1.  ``nearest`` holds the ids of the labelled
+    examples that resemble the text most, and ``similarity`` their cosines.
+    Null and empty texts have no such examples and are scored by the share of
+    toxic labels.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series([*shared.value.scores(texts)], dtype="float64")
+    @F.pandas_udf(f"struct<score: double, nearest: array<{kind}>, similarity: array<double>>")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        model = shared.value
+        rows = [
+            (model.score(best, near), model.ids[best[:EVIDENCE]], near[:EVIDENCE].astype(float))
+            for best, near in model.neighbours(texts)
+        ]
+        return pd.DataFrame(rows, columns=["score", "nearest", "similarity"])
 
-    return scored("text")
+    return judged("text")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
     """``documents`` without the rows that score ``reject_from`` or more; the rest stay as they are."""
     model = fit_toxicity(documents, labels)
-    return documents.where(toxicity_score(model, documents) < reject_from)
+    return documents.where(toxicity(model, documents)["score"] < reject_from)
 
 
 def toxicity_scores(spark, folder: str) -> DataFrame:
-    """Every document's toxicity, from labels outside a held-out third.
+    """Every document's toxicity, from labels outside a held-out third, and the labelled examples nearest to it.
 
     A document is held out if the CRC-32 of its id, as text, leaves 1 when divided by 3.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    scored = documents.select(
-        "doc_id",
-        held_out.alias("held_out"),
-        toxicity_score(fit_toxicity(documents, labels), documents).alias("score"),
-    )
-    return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
+    judged = toxicity(fit_toxicity(documents, labels), documents)
+    scored = documents.select("doc_id", held_out.alias("held_out"), judged.alias("judged"))
+    predicted = (F.col("judged.score") >= REJECT_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "judged.score", predicted, "judged.nearest", "judged.similarity")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tasteprint.llm import chat, html, search, secrets, toxicity
+from tests.conftest import folder
 
 
 def test_toxicity_is_learnt_and_spares_clean_texts(spark):
@@ -26,24 +30,45 @@ def test_toxicity_is_learnt_and_spares_clean_texts(spark):
     assert toxicity.drop_toxic(table, none).count() == table.count()
 
 
-def test_nearest_examples_equal_brute_force():
+def test_nearest_examples_equal_brute_force(monkeypatch):
+    # Few dense terms and small groups, so that blocks are skipped and both kinds of terms count.
+    monkeypatch.setattr(toxicity, "COMMON", 20)
+    monkeypatch.setattr(toxicity, "TOGETHER", 2)
     rnd = random.Random(1)
-    import numpy as np
-
-    terms = [b"t%d$" % i for i in range(30)]
-    examples = [({rnd.randrange(30): rnd.randrange(1, 4) for _ in range(4)}, rnd.randrange(2)) for _ in range(500)]
-    model = toxicity.ToxicityModel.from_counts(terms, np.linspace(1, 3, 30), examples)
-    for counts, _ in examples[:40]:
-        at, weight = toxicity.weights(counts, model.idf)
-        dense = np.zeros(30)
-        dense[at] = weight
-        every = []
-        for e, _ in examples:
-            other = np.zeros(30)
-            a, w = toxicity.weights(e, model.idf)
-            other[a] = w
-            every.append(dense @ other)
-        assert np.allclose(model.nearest(at, weight)[1], sorted(every, reverse=True)[: toxicity.NEIGHBOURS])
+    topics = [[f"{topic}{i}" for i in range(40)] for topic in "abcdefgh"]
+    texts = [" ".join(rnd.choices(rnd.choice(topics), k=rnd.randrange(1, 12))) for _ in range(900)]
+    labels = np.array([rnd.randrange(2) for _ in texts])
+    model = toxicity.ToxicityModel.fit(toxicity.term_counts(texts), labels, np.arange(len(texts)))
+    examples = [texts[i] for i in model.ids]
+    held = Counter(w for t in texts for w in set(t.split()))
+
+    def vector(text):
+        weight = {w: (1 + math.log(n)) * (1 + math.log((1 + len(texts)) / held.get(w, 1))) for w, n in Counter(text.split()).items()}
+        length = math.sqrt(sum(x * x for x in weight.values()))
+        return {w: x / length for w, x in weight.items()}
+
+    vectors = [vector(t) for t in examples]
+    asked = [*texts[:60], "a1 b2 c3 new", "", "new"]
+    for text, (best, near) in zip(asked, model.neighbours(asked), strict=True):
+        own = vector(text)
+        every = [sum(x * v.get(w, 0) for w, x in own.items()) for v in vectors]
+        want = [x for x in sorted(every, reverse=True)[: toxicity.NEIGHBOURS] if x > 0]
+        assert np.allclose(near, want, atol=1e-5)
+        assert np.allclose([every[i] for i in best], near, atol=1e-5)
+
+
+def test_toxicity_of_held_out_texts_with_evidence(spark):
+    documents = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet")
+    labels = spark.read.parquet(f"{folder('sf0.01')}/labels.parquet")
+    rows = toxicity.toxicity_scores(spark, folder("sf0.01")).join(labels, "doc_id", "left").collect()
+    assert len(rows) == documents.join(labels, "doc_id", "left").count()
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in rows)
+    learnt = {r.doc_id for r in rows if r.toxic is not None and not r.held_out}
+    assert all(set(r.nearest) <= learnt and [*r.similarity] == sorted(r.similarity, reverse=True) for r in rows)
+    clean, toxic = ([r.score for r in rows if r.held_out and r.toxic == label] for label in (0, 1))
+    assert sum(s >= 0.7 for s in clean) <= 0.02 * len(clean)
+    # A toxic text mostly scores above a clean one.
+    assert np.mean([(a > b) + (a == b) / 2 for a in toxic for b in clean]) > 0.7
 
 
 def test_clean_examples_vote_and_one_insult_in_a_long_text_weighs_little(spark):
