@@ -34,7 +34,7 @@ from tasteprint.session import checkpoint_root
 #: Lengths in bytes of the word beginnings that are terms beside the whole word.
 STEMS = (4, 5, 6, 8)
 #: The classifier is fitted on this many labelled texts at most, taken by a hash of the id,
-MAX_EXAMPLES = 6_000
+MAX_EXAMPLES = 4_000
 #: and on this many characters of text, taken by a hash of the text.
 MAX_CHARACTERS = 50_000_000
 NEIGHBOURS = 100
@@ -212,6 +212,7 @@ class ToxicityModel:
         """From each example's terms and how often it has them; votes are worth nothing yet."""
         none = np.empty(0, np.uint64)
         terms, at, held = np.unique(np.concatenate([none, *(t for t, _ in counts)]), return_inverse=True, return_counts=True)
+        at = at.astype(np.int32)
         idf = (1 + np.log((1 + len(counts)) / held)).astype(np.float32)
         sizes = np.array([len(t) for t, _ in counts], dtype=np.int64)
         ends = np.cumsum(sizes)
@@ -304,9 +305,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         rows = [(t.tobytes(), n.astype(np.int32).tobytes()) for t, n in found]
         return pd.DataFrame(rows, columns=["terms", "times"])
 
-    rows = examples.select(counted("text").alias("c"), "toxic", "id").select("c.*", "toxic", "id").toPandas()
-    counts = [(np.frombuffer(t, np.uint64), np.frombuffer(n, np.int32)) for t, n in zip(rows["terms"], rows["times"], strict=True)]
-    model = ToxicityModel.fit(counts, rows["toxic"].to_numpy(dtype=float), rows["id"].to_numpy())
+    rows = examples.select(counted("text").alias("c"), "toxic", "id").select("c.*", "toxic", "id").toArrow()
+    pairs = zip(rows["terms"], rows["times"], strict=True)
+    counts = [(np.frombuffer(t.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int32)) for t, n in pairs]
+    model = ToxicityModel.fit(counts, rows["toxic"].to_numpy(), rows["id"].to_numpy())
+    del rows, pairs, counts
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
