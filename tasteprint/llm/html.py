@@ -30,6 +30,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button canvas audio video".split())
+#: What may stand in a page's head; anything else ends it, as its end tag can be left out.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 #: A new element of these ends an open one of the same group; a paragraph is ended by any block.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in classes, ids and roles that say what an element is for.
@@ -78,8 +80,10 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and self.hidden[-1][0] == "head" and tag not in IN_HEAD:
+            self.hidden.pop()
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            self.hidden.append((tag, len(self.open)))
         elif tag == "body":
             self.hidden.clear()
         elif tag in INLINE:
@@ -88,7 +92,8 @@ class Page(HTMLParser):
                 self.handle_data(" ")
         else:
             self.fresh = True
-            self._imply(tag)
+            if not self.hidden:
+                self._imply(tag)
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             found = {next(kind for kind, words in _KIND if words.fullmatch(n)) for n in NAMES.findall(names)} if names else ()
             marked = any(k == "data-main" for k, _ in attrs)
@@ -104,8 +109,9 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+            tags = [hidden for hidden, _ in self.hidden]
+            if tag in tags:
+                del self.hidden[tags.index(tag) :]
         elif tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
         else:
@@ -113,6 +119,8 @@ class Page(HTMLParser):
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.elements[self.open[depth]].tag == tag:
                     del self.open[depth:]
+                    # A hidden element that was never closed ends with the one around it.
+                    self.hidden = [(hidden, at) for hidden, at in self.hidden if at <= depth]
                     break
 
     def handle_data(self, data: str) -> None:

@@ -136,6 +136,17 @@ def test_main_text(spark):
     assert texts[2] == texts[3] == ""
 
 
+def test_main_text_with_omitted_and_missing_end_tags():
+    model = html.MainTextModel.fit(html.PAGES)
+    article = "<article><h1>Tea</h1><p>A long paragraph about breakfast, which is the meal that opens a day.</p></article>"
+    want = "Tea\n\nA long paragraph about breakfast, which is the meal that opens a day."
+    assert model.main_text(f"<html><head><title>t</title>{article}") == want
+    assert model.main_text(f"<head><meta charset=utf-8><title>t</title></head>{article}") == want
+    for hidden in ("<button>Menu", "<svg><path d=x>", "<select><option>One"):
+        assert model.main_text(f"<body><div>{hidden}</div>{article}") == want
+    assert model.main_text(f"<body><p><button><div>x</div> y</button></p>{article}") == want
+
+
 def test_secret_candidates(spark):
     key = "0a1b2c3d4e5f60718293"  # made up
     rows = [(1, f'set token = "{key}" in the header', "a"), (2, None, None), (3, "", "b"), (4, "x" * 50000 + " end", "c")]
