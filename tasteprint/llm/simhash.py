@@ -86,12 +86,13 @@ def near_duplicate_groups(
     rows = with_fingerprint(documents, shingle_words).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     classes = connected_components(close_pairs(prints.select("fingerprint"), max_bits))
-    named = prints.join(classes, F.col("fingerprint") == F.col("node"), "left").select(
+    # Sort-merge joins: these tables grow with the corpus and never pass through the driver.
+    named = prints.join(classes.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(ids, "component").select("fingerprint", "component_id", "component")
-    return rows.join(groups, "fingerprint").select(
+    groups = named.join(ids.hint("merge"), "component").select("fingerprint", "component_id", "component")
+    return rows.join(groups.hint("merge"), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -110,7 +111,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     a, b = keyed.alias("a"), keyed.alias("b")
     apart = F.array_max(F.zip_with("a.distances", "b.distances", lambda x, y: F.abs(x - y)))
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.mask") == F.col("b.mask"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
@@ -131,7 +132,7 @@ def drop_near_duplicates(
     kept = groups.groupBy("component").agg(first.alias("first")).select("first.doc_id", "first.text_key").alias("kept")
     rows = documents.withColumn("_text_key", F.xxhash64("text"))
     same = F.col("kept.doc_id").eqNullSafe(rows["doc_id"]) & (F.col("kept.text_key") == rows["_text_key"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    return rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:

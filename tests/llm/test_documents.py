@@ -8,7 +8,7 @@ import random
 import pytest
 import xxhash
 
-from tasteprint.llm import decontaminate, lines, packing, simhash, substrings
+from tasteprint.llm import components, decontaminate, lines, packing, simhash, substrings
 from tasteprint.llm.components import connected_components
 from tasteprint.llm.text import plain_words
 
@@ -90,6 +90,12 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 120), 100), 200: 200, 201: 200}
 
 
+def test_links_of_components_never_pass_through_the_driver(spark):
+    down = spark.createDataFrame([(2, 1), (3, 2), (9, 8)], "hi long, lo long")
+    for step in (components._large_star, components._small_star):
+        assert "Broadcast" not in step(down)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages(documents, empty):
     texts = [(i, (t or "").split()) for i, t, _ in ROWS]
     seen: dict[tuple, int] = {}
