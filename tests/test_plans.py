@@ -59,3 +59,10 @@ def test_frequencies_are_partially_aggregated_before_the_shuffle(job):
     exchange = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(user_id" in ln]
     assert exchange and "tag" in exchange[0]
     assert "partial_sum" in plan
+
+
+def test_people_are_counted_and_ranked_after_one_shuffle_by_user(job):
+    exchanges = [ln for ln in plan_of(job.people_ranking).split("\n") if "Exchange hashpartitioning(user_id" in ln]
+    # The other one makes the interactions distinct.
+    assert len([ln for ln in exchanges if "item_id" not in ln]) == 1
+    assert not any("person" in ln for ln in exchanges)
