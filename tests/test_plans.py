@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tasteprint.operators.interactions import pair_day_counts
 from tasteprint.plans.models import ProfileJob, TablePaths
 from tests.conftest import folder
 
@@ -66,3 +67,16 @@ def test_people_are_counted_and_ranked_after_one_shuffle_by_user(job):
     # The other one makes the interactions distinct.
     assert len([ln for ln in exchanges if "item_id" not in ln]) == 1
     assert not any("person" in ln for ln in exchanges)
+
+
+def test_viewing_days_are_counted_in_one_shuffle(job):
+    assert plan_of(pair_day_counts(job.history)).count("Exchange hashpartitioning") == 1
+
+
+def test_picks_are_worked_out_once_for_all_readers(spark):
+    job = ProfileJob(spark, TablePaths.in_folder(folder("sf0.001")))
+    try:
+        assert job.tfidf_picks.is_cached and job.recency_picks.is_cached
+    finally:
+        job.release()
+    assert not job.tfidf_picks.is_cached and not job.recency_picks.is_cached
