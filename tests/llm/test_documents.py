@@ -153,6 +153,28 @@ def test_repeated_lines(spark, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_every_similar_line_is_connected(spark):
+    """Lines made up for the test: short ones, ones without spaces, and many that share an opening."""
+    rnd = random.Random(5)
+    opening = made_up(10, 12)
+    texts = ["Copyright 2020", "Copyright 2021", "Copyright"]
+    for i in range(30):
+        signs = "".join(chr(0x4E00 + rnd.randrange(5000)) for _ in range(60))
+        own = made_up(100 + i, 40)
+        texts += [signs, "x" + signs, f"{opening} {own}", f"{opening} {own} more"]
+
+    def shingles(text: str) -> set[str]:
+        return {text[k : k + 5] for k in range(max(1, len(text) - 4))}
+
+    sets = [shingles(t) for t in texts]
+    similar = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    keys = dict(documents.selectExpr("doc_id", "xxhash64(text)").collect())
+    group = dict(connected_components(lines.near_lines(documents)).collect())
+    assert len(similar) == 61
+    assert [(texts[i], texts[j]) for i, j in similar if group.get(keys[i], i) != group.get(keys[j], j)] == []
+
+
 def test_packing_keeps_every_token_once(spark, documents, empty):
     tokenizers = pytest.importorskip("tokenizers")
     import os
