@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tasteprint.operators.interactions import pair_day_counts
+from tasteprint.operators.shelves import topic_shelves
 from tasteprint.plans.models import ProfileJob, TablePaths
 from tests.conftest import folder
 
@@ -69,6 +70,13 @@ def test_people_are_counted_and_ranked_after_one_shuffle_by_user(job):
     assert not any("person" in ln for ln in exchanges)
 
 
+def test_shelves_spread_watched_items_out_only_at_the_user(job):
+    plan = plan_of(topic_shelves(job.tfidf_picks, job.interactions, job.item_topics))
+    exchanges = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(user_id" in ln and "tag_name#" in ln]
+    # Only finished shelves may be gathered by topic.
+    assert all("rank#" in ln for ln in exchanges)
+
+
 def test_viewing_days_are_counted_in_one_shuffle(job):
     assert plan_of(pair_day_counts(job.history)).count("Exchange hashpartitioning") == 1
 
