@@ -70,6 +70,11 @@ def test_people_are_counted_and_ranked_after_one_shuffle_by_user(job):
     assert not any("person" in ln for ln in exchanges)
 
 
+def test_picks_shuffle_tags_and_people_together(job):
+    exchanges = [ln for ln in plan_of(job.tfidf_picks).split("\n") if "Exchange hashpartitioning(user_id" in ln]
+    assert exchanges and not any("tag#" in ln or "person#" in ln or "name#" in ln for ln in exchanges)
+
+
 def test_shelves_spread_watched_items_out_only_at_the_user(job):
     plan = plan_of(topic_shelves(job.tfidf_picks, job.interactions, job.item_topics))
     exchanges = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(user_id" in ln and "tag_name#" in ln]
