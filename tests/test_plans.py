@@ -82,6 +82,16 @@ def test_shelves_spread_watched_items_out_only_at_the_user(job):
     assert all("rank#" in ln for ln in exchanges)
 
 
+def test_frequencies_are_counted_while_the_picks_are_built(spark):
+    job = ProfileJob(spark, TablePaths.in_folder(folder("sf0.001")))
+    try:
+        rows = job.frequency_rows()
+        assert "frequencies" not in job.__dict__ and "people_frequency" not in job.__dict__
+        assert rows == {"tags": job.frequencies.count(), "people": job.people_frequency.count()}
+    finally:
+        job.release()
+
+
 def test_viewing_days_are_counted_in_one_shuffle(job):
     assert plan_of(pair_day_counts(job.history)).count("Exchange hashpartitioning") == 1
 
