@@ -151,6 +151,8 @@ def pack_documents(
                     doc_ids, ids, held = [], [], 0
         if ids:
             yield pool(doc_ids, ids, first)
+        # The worker stays for other tasks, which need the memory.
+        encode.known.clear()
 
     def pool(doc_ids: list, ids: list[np.ndarray], first: int) -> pd.DataFrame:
         rows = [

@@ -17,6 +17,7 @@ letting the examples vote on each other, so that a score is a probability.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -50,7 +51,7 @@ TOGETHER = 32
 #: Examples that the others are grouped around.
 PIVOTS = 64
 #: Texts, and characters but for the last text, that are read at a time.
-BATCH, BATCH_CHARACTERS = 256, 1 << 20
+BATCH, BATCH_CHARACTERS = 256, 1 << 18
 REJECT_FROM = 0.7
 #: Cosine, short of 1 by rounding, from which on two texts have the same words.
 SAME = 1 - 1e-5
@@ -210,14 +211,15 @@ class ToxicityModel:
     @classmethod
     def fit(cls, counts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: np.ndarray) -> ToxicityModel:
         """From each example's terms and how often it has them; votes are worth nothing yet."""
-        none = np.empty(0, np.uint64)
-        terms, at, held = np.unique(np.concatenate([none, *(t for t, _ in counts)]), return_inverse=True, return_counts=True)
-        at = at.astype(np.int32)
+        terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(t for t, _ in counts)]))
+        # Text by text, so that no further table as long as all texts' terms is made.
+        at = np.concatenate([np.empty(0, np.int32), *(np.searchsorted(terms, t).astype(np.int32) for t, _ in counts)])
+        held = np.bincount(at, minlength=len(terms))
         idf = (1 + np.log((1 + len(counts)) / held)).astype(np.float32)
         sizes = np.array([len(t) for t, _ in counts], dtype=np.int64)
         ends = np.cumsum(sizes)
-        weight = [unit(n, idf[at[end - len(n) : end]]) for (_, n), end in zip(counts, ends, strict=True)]
-        weight = np.concatenate([np.empty(0), *weight]).astype(np.float32)
+        weight = [unit(n, idf[at[end - len(n) : end]]).astype(np.float32) for (_, n), end in zip(counts, ends, strict=True)]
+        weight = np.concatenate([np.empty(0, np.float32), *weight])
 
         pivots = np.unique(np.linspace(0, max(0, len(counts) - 1), PIVOTS).astype(int))[: len(counts)]
         own = _ranges((ends - sizes)[pivots], sizes[pivots])
@@ -305,11 +307,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         rows = [(t.tobytes(), n.astype(np.int32).tobytes()) for t, n in found]
         return pd.DataFrame(rows, columns=["terms", "times"])
 
-    rows = examples.select(counted("text").alias("c"), "toxic", "id").select("c.*", "toxic", "id").toArrow()
-    pairs = zip(rows["terms"], rows["times"], strict=True)
-    counts = [(np.frombuffer(t.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int32)) for t, n in pairs]
-    model = ToxicityModel.fit(counts, rows["toxic"].to_numpy(), rows["id"].to_numpy())
-    del rows, pairs, counts
+    def fitted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=["terms", "times", "toxic", "id"]), *(part for part in parts if len(part))])
+        pairs = zip(rows["terms"], rows["times"], strict=True)
+        counts = [(np.frombuffer(t, np.uint64), np.frombuffer(n, np.int32)) for t, n in pairs]
+        model = ToxicityModel.fit(counts, rows["toxic"].to_numpy(int), rows["id"].to_numpy())
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    # The examples are bounded, so one task can fit them; the driver only gets the finished index.
+    rows = examples.select(counted("text").alias("c"), "toxic", "id").select("c.*", "toxic", "id")
+    found = rows.repartition(1).sortWithinPartitions("id").mapInPandas(fitted, "model binary").toArrow()["model"]
+    none = np.empty(0, int)
+    model = pickle.loads(found[0].as_buffer()) if len(found) else ToxicityModel.fit([], none, none)
+    del found
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_nearest_examples_equal_brute_force(monkeypatch):
         assert np.allclose([every[i] for i in best], near, atol=1e-5)
 
 
+def test_texts_are_scored_in_little_memory():
+    texts = [" ".join(random.Random(i).choices([f"w{n}" for n in range(300)], k=3000)) for i in range(200)]
+    model = toxicity.ToxicityModel.fit(toxicity.term_counts(texts[:20]), np.arange(20) % 2, np.arange(20))
+    tracemalloc.start()
+    try:
+        assert len([*model.scores(texts)]) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_of_held_out_texts_with_evidence(spark):
     documents = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{folder('sf0.01')}/labels.parquet")
